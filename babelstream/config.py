@@ -6,6 +6,9 @@ All settings are ordinary Spark confs, so a cluster sets them once in
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,12 +38,37 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor shares"
-        )
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor shares")
+        # a single-machine session: its own disk is the shared folder
+        root = tempfile.mkdtemp(prefix="babelstream-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED_CONF = "babelstream.shippedTo"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per session.
+
+    Jobs that run Python code in tasks (pandas UDFs) call this; it zips the
+    installed package into the checkpoint folder and adds it with
+    ``addPyFile``, which is what ``--py-files`` does at submit time.
+    """
+    if spark.conf.get(_SHIPPED_CONF, "") == spark.sparkContext.applicationId:
+        return
+    here = os.path.dirname(os.path.abspath(__file__))
+    base = f"{checkpoint_root(spark)}/pyfiles-{uuid.uuid4().hex[:8]}"
+    if base.startswith("file:"):
+        base = base[len("file:"):]
+    os.makedirs(base, exist_ok=True)
+    archive = shutil.make_archive(f"{base}/babelstream", "zip", os.path.dirname(here), os.path.basename(here))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_CONF, spark.sparkContext.applicationId)

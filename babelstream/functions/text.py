@@ -19,10 +19,12 @@ _DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Non-finite spellings that still "read as a number".
 _NONFINITE_RE = r"^(?i)[+-]?(nan|inf|infinity)$"
 
-# One JSON string literal with optional JSON white space around it.
-_JSON_STRING_RE = (
-    r'^[ \t\n\r]*"([^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*"[ \t\n\r]*$'
-)
+# A JSON string literal is checked in two flat steps (no repeated groups, so
+# the regex engine never recurses on long payloads): every valid escape is
+# replaced by one plain character, then what remains must be a quote, plain
+# characters and a quote, with optional JSON white space around.
+_JSON_ESCAPE_RE = r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})'
+_JSON_PLAIN_RE = r'^[ \t\n\r]*"[^"\\\x00-\x1f]*"[ \t\n\r]*$'
 
 
 def _c(col: Column | str) -> Column:
@@ -56,7 +58,7 @@ def strip_quotes(col: Column | str) -> Column:
 
 def is_json_string_literal(col: Column | str) -> Column:
     """True when the text is exactly one JSON string literal."""
-    return _c(col).rlike(_JSON_STRING_RE)
+    return F.regexp_replace(_c(col), _JSON_ESCAPE_RE, "x").rlike(_JSON_PLAIN_RE)
 
 
 def json_string_value(col: Column | str) -> Column:

@@ -21,22 +21,38 @@ from babelstream.sources.vectors import VectorModel
 EXAMPLE_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "tick", "label", "n_known", "features"]
 
 
-def lookup(tokens: DataFrame, model: VectorModel, salt_cols: list[str], token_col: str = "token") -> DataFrame:
-    """Inner equi-join of token rows with the model's vectors on the exact word.
-
-    Small models are broadcast. A model above the broadcast limit is joined by
-    shuffle with each token row salted by a hash of ``salt_cols`` (so a retried
-    task salts identically) and the vectors replicated once per salt value, so
-    one frequent word cannot pile a third of all rows onto one reducer.
+def join_small(big: DataFrame, small: DataFrame, small_bytes: int, on: str, salt_cols: list[str],
+               how: str = "inner") -> DataFrame:
+    """Equi-join a large relation with a small one on ``on``, skew-safe either way.
+
+    Below the broadcast limit the small side is broadcast (no shuffle, and a
+    hot key costs nothing). Above it, each big-side row gets a salt from a
+    hash of ``salt_cols`` (deterministic, so a retried task salts identically)
+    and the small side is replicated once per salt value, so one frequent key
+    cannot pile a third of all rows onto one reducer.
     """
-    spark = tokens.sparkSession
-    vectors = model.vectors.withColumnRenamed("word", token_col)
-    if model.size_bytes <= config.broadcast_limit(spark):
-        return tokens.join(F.broadcast(vectors), token_col, "inner")
+    spark = big.sparkSession
+    if small_bytes <= config.broadcast_limit(spark):
+        return big.join(F.broadcast(small), on, how)
     buckets = config.salt_buckets(spark)
-    salted = tokens.withColumn("_salt", F.pmod(F.xxhash64(*salt_cols), F.lit(buckets)))
-    replicated = vectors.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    return salted.join(replicated, [token_col, "_salt"], "inner").drop("_salt")
+    salted = big.withColumn("_salt", F.pmod(F.xxhash64(*salt_cols), F.lit(buckets)))
+    replicated = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return salted.join(replicated, [on, "_salt"], how).drop("_salt")
+
+
+def lookup(tokens: DataFrame, model: VectorModel, salt_cols: list[str], token_col: str = "token",
+           how: str = "inner") -> DataFrame:
+    """Join token rows with the model's vectors on the exact word."""
+    vectors = model.vectors.withColumnRenamed("word", token_col)
+    return join_small(tokens, vectors, model.size_bytes, token_col, salt_cols, how)
+
+
+def flag_known(tokens: DataFrame, model: VectorModel, salt_cols: list[str], token_col: str = "token") -> DataFrame:
+    """Add ``known``: whether the token is a word of the model."""
+    words = model.vectors.select(F.col("word").alias(token_col), F.lit(True).alias("known"))
+    words_bytes = model.size_bytes // max(1, model.dim)
+    out = join_small(tokens, words, words_bytes, token_col, salt_cols, "left")
+    return out.withColumn("known", F.coalesce(F.col("known"), F.lit(False)))
 
 
 def pool(joined: DataFrame, keys: list[str], dim: int, pooling: str = "dim") -> DataFrame:

@@ -31,7 +31,7 @@ import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,6 +118,7 @@ def train_runs(examples: DataFrame, run_keys: list[str], params: SGDParams = SGD
     start = start or {}
     biggest = max(int(r["values"]) for r in sizes)
     if biggest <= _in_task_limit(spark):
+        config.ship_package(spark)
         dims = {tuple(r[k] for k in run_keys): int(r["dim"]) for r in sizes}
         key_names = list(run_keys)
 
@@ -238,7 +239,7 @@ def weights_as_of(spark: SparkSession, examples: DataFrame, commits: DataFrame,
     """
     ex_ticks = examples.select("tick").distinct().withColumn("is_commit", F.lit(0))
     cm_ticks = commits.select("tick").withColumn("is_commit", F.lit(1))
-    w = F.Window.orderBy("tick", "is_commit").rowsBetween(F.Window.unboundedPreceding, F.Window.currentRow)
+    w = Window.orderBy("tick", "is_commit").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     mapping = (
         ex_ticks.unionByName(cm_ticks)
         .withColumn("weights_tick", F.max(F.when(F.col("is_commit") == 1, F.col("tick"))).over(w))

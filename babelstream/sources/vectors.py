@@ -80,7 +80,10 @@ def save_vectors(vectors: DataFrame, root: str, mode: str = "overwrite") -> None
 
 
 def save_metadata(meta: DataFrame, root: str, mode: str = "overwrite") -> None:
-    """Write one JSON metadata row per model: class, version, vectorSize, numWords."""
+    """Write one JSON metadata row per model: class, version, vectorSize, numWords.
+
+    ``meta`` has model_id, vector_size, num_words and corpus_rows.
+    """
     (
         meta.select(
             "model_id",
@@ -88,16 +91,20 @@ def save_metadata(meta: DataFrame, root: str, mode: str = "overwrite") -> None:
             F.lit(MODEL_VERSION).alias("version"),
             F.col("vector_size").cast("int").alias("vectorSize"),
             F.col("num_words").cast("int").alias("numWords"),
+            F.col("corpus_rows").cast("long").alias("corpusRows"),
         )
+        .coalesce(1)
         .write.mode(mode)
-        .partitionBy("model_id")
         .json(f"{root.rstrip('/')}/metadata")
     )
 
 
+METADATA_SCHEMA = "model_id string, class string, version string, vectorSize int, numWords int, corpusRows long"
+
+
 def list_models(spark: SparkSession, root: str) -> DataFrame:
     """The stored models, read back from their metadata."""
-    return spark.read.json(f"{root.rstrip('/')}/metadata")
+    return spark.read.schema(METADATA_SCHEMA).json(f"{root.rstrip('/')}/metadata")
 
 
 def read_vectors(spark: SparkSession, root: str) -> DataFrame:
