@@ -62,36 +62,54 @@ def token_drop_counts(spark: SparkSession, folder: str, model_id: str = DEFAULT_
 def model_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """For every stored model: kept tokens it knows, distinct ones, records it covers.
 
-    Token counts that do not depend on the model are computed once; the
-    model-dependent ones join kept tokens with the (model, word) pairs of all
-    models, broadcast under the size limit and salted above it.
+    One pass: every token row of a comma-bearing record carries the set of
+    models knowing it (a per-word table of model ids, broadcast under the size
+    limit, salted above it) and fans out to those models plus one group with a
+    null id that stands for "all tokens"; a single aggregation then yields the
+    per-model counts and the model-independent totals.
     """
     wv = tb.word_vectors(spark, folder)
-    toks = kept_message_tokens(tb.messages(spark, folder))
+    recs = parse_lines(raw_records(tb.messages(spark, folder)), "strip").where(F.col("text").isNotNull())
+    toks = recs.select(*RECORD_KEY, F.posexplode(tx.tokenize("text")).alias("pos", "token"))
+    toks = toks.withColumn("kept", tx.keep_token(F.col("token")))
     words = wv.select("model_id", F.col("word").alias("token")).dropDuplicates(["model_id", "token"])
+    per_word = words.groupBy("token").agg(F.collect_set("model_id").alias("models"))
     stats = words.agg(F.count("*").alias("n"), F.sum(F.length("token")).alias("chars")).first()
     words_bytes = int(stats["n"] or 0) * 80 + int(stats["chars"] or 0)
-    known = join_small(toks, words, words_bytes, "token", salt_cols=[*RECORD_KEY, "pos"], how="inner")
-    per_model = known.groupBy("model_id").agg(
-        F.count("*").alias("known"),
-        F.count_distinct("token").alias("distinct_known"),
-        F.count_distinct(*RECORD_KEY).alias("covered"),
+    tagged = join_small(toks, per_word, words_bytes, "token", salt_cols=[*RECORD_KEY, "pos"], how="left")
+    no_model = F.array(F.lit(None).cast("string"))
+    targets = F.when(F.col("kept"), F.concat(F.coalesce("models", F.array().cast("array<string>")), no_model))
+    fanned = tagged.select(
+        *RECORD_KEY, "token", "kept", F.explode(F.coalesce(targets, no_model)).alias("model_id")
+    )
+    record = F.struct(*RECORD_KEY)
+    agg = fanned.groupBy("model_id").agg(
+        F.count(F.when(F.col("kept"), 1)).alias("known"),
+        F.count_distinct(F.when(F.col("kept"), F.col("token"))).alias("distinct_known"),
+        F.count_distinct(F.when(F.col("kept"), record)).alias("covered"),
+        F.count_distinct(record).alias("records"),
     )
-    totals = toks.agg(F.count("*").alias("tokens"), F.count_distinct("token").alias("distinct_tokens"))
-    records = raw_records(tb.messages(spark, folder))
-    records = parse_lines(records, "strip").where(F.col("text").isNotNull()).agg(F.count("*")).scalar()
-    models = wv.select("model_id").distinct()
-    out = models.join(per_model, "model_id", "left")
-    tokens_col = totals.select("tokens").scalar()
-    return out.select(
+    # one row per stored model plus the "all tokens" row, so a window over them is tiny
+    rows = wv.select("model_id").distinct().join(agg, "model_id", "full")
+    everything = Window.partitionBy()
+    is_all = F.col("model_id").isNull()
+
+    def total(col: str):
+        return F.coalesce(F.max(F.when(is_all, F.col(col))).over(everything), F.lit(0)).cast("long")
+
+    zero = F.lit(0).cast("long")
+    out = rows.select(
         "model_id",
-        tokens_col.alias("tokens"),
-        F.coalesce("known", F.lit(0)).cast("long").alias("known"),
-        totals.select("distinct_tokens").scalar().alias("distinct_tokens"),
-        F.coalesce("distinct_known", F.lit(0)).cast("long").alias("distinct_known"),
-        records.alias("records"),
-        F.coalesce("covered", F.lit(0)).cast("long").alias("covered"),
-        F.try_divide(F.coalesce("known", F.lit(0)).cast("double"), tokens_col.cast("double")).alias("coverage"),
+        total("known").alias("tokens"),
+        F.coalesce("known", zero).cast("long").alias("known"),
+        total("distinct_known").alias("distinct_tokens"),
+        F.coalesce("distinct_known", zero).cast("long").alias("distinct_known"),
+        total("records").alias("records"),
+        F.coalesce("covered", zero).cast("long").alias("covered"),
+    )
+    out = out.where(~is_all)
+    return out.withColumn(
+        "coverage", F.try_divide(F.col("known").cast("double"), F.col("tokens").cast("double"))
     )
 
 
