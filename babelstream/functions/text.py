@@ -51,6 +51,11 @@ def is_valid_utf8(col: Column | str) -> Column:
     return F.is_valid_utf8(_c(col).cast("string"))
 
 
+def clean_line(col: Column | str) -> Column:
+    """A corpus line as the producer sends it: bytes decoded leniently, trailing white space removed."""
+    return rstrip_whitespace(lenient_utf8(_c(col)))
+
+
 def strip_quotes(col: Column | str) -> Column:
     """Delete every double quote, leaving JSON escapes undecoded."""
     return F.replace(_c(col), F.lit('"'), F.lit(""))

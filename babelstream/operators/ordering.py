@@ -13,16 +13,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_positions(df: DataFrame, key: str, out: str = "position", partitions: int | None = None) -> DataFrame:
-    """Add ``out`` = rank of ``key`` from 0 (keys must be unique and non-null)."""
-    stats = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count("*").alias("n")).first()
-    n = int(stats["n"] or 0)
-    if n == 0 or (int(stats["lo"]) == 0 and int(stats["hi"]) == n - 1):
-        return df.withColumn(out, F.col(key).cast("long"))
+def with_positions(df: DataFrame, key: str | list[str], out: str = "position",
+                   partitions: int | None = None) -> DataFrame:
+    """Add ``out`` = rank from 0 in the order of ``key`` (unique, non-null; one column or several)."""
+    keys = [key] if isinstance(key, str) else list(key)
+    if len(keys) == 1:
+        stats = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count("*").alias("n")).first()
+        n = int(stats["n"] or 0)
+        if n == 0 or (int(stats["lo"]) == 0 and int(stats["hi"]) == n - 1):
+            return df.withColumn(out, F.col(keys[0]).cast("long"))
     parts = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ranged = (
-        df.repartitionByRange(parts, key)
-        .sortWithinPartitions(key)
+        df.repartitionByRange(parts, *keys)
+        .sortWithinPartitions(*keys)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )

@@ -157,3 +157,10 @@ def store_report_texts(reports: DataFrame, root: str) -> None:
         .partitionBy("training_seconds", "test_seconds")
         .text(root)
     )
+
+
+def read_report(spark: SparkSession, root: str, training_seconds: int, test_seconds: int) -> DataFrame:
+    """The stored report of one (T, E) pair; the two partition filters prune the scan to its folder."""
+    return spark.read.parquet(root).where(
+        (F.col("training_seconds") == training_seconds) & (F.col("test_seconds") == test_seconds)
+    )

@@ -109,3 +109,16 @@ def list_models(spark: SparkSession, root: str) -> DataFrame:
 
 def read_vectors(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/vectors")
+
+
+def read_model_folder(spark: SparkSession, uri: str, model_id: str | None = None) -> DataFrame:
+    """Vectors of a model stored in the word2vec ``data`` + ``metadata`` folder layout.
+
+    ``uri`` is any Hadoop path of the model folder; its ``data`` folder holds
+    Parquet rows of word and vector. Returns model_id, word, vector.
+    """
+    data = spark.read.parquet(f"{uri.rstrip('/')}/data")
+    name = model_id if model_id is not None else uri.rstrip("/").rsplit("/", 1)[-1]
+    return data.select(
+        F.lit(name).alias("model_id"), F.col("word"), F.col("vector").cast("array<float>").alias("vector")
+    )

@@ -81,3 +81,39 @@ def test_message_ingest_equals_batch_and_restarts(spark, sf001):
 def test_stream_rejects_model_without_vectors(spark, sf001):
     with pytest.raises(ValueError):
         classify.stream_classify(spark, sf001, model_id="600000_200")
+
+
+def test_streaming_featurize_equals_batch(spark, sf001):
+    from babelstream.operators.featurize import message_examples
+    from babelstream.streaming.featurize import featurize_stream
+
+    model = load_model(tb.word_vectors(spark, sf001), "600000_100")
+    work = tempfile.mkdtemp(prefix="featurize-")
+    query = (
+        featurize_stream(topic_stream(spark, sf001), model)
+        .writeStream.outputMode("update")
+        .foreachBatch(lambda df, bid: df.write.mode("append").parquet(f"{work}/out"))
+        .option("checkpointLocation", f"{work}/ckpt")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    cols = ["topic", "kafka_partition", "kafka_offset", "tick", "label", "n_known"]
+    streamed = spark.read.parquet(f"{work}/out")
+    batch = message_examples(tb.messages(spark, sf001), model)
+    assert _rows(streamed, cols) == _rows(batch, cols)
+    got = {(r.topic, r.kafka_partition, r.kafka_offset): r.features for r in streamed.collect()}
+    for r in batch.collect():
+        assert got[(r.topic, r.kafka_partition, r.kafka_offset)] == pytest.approx(r.features, abs=1e-12)
+
+
+def test_corpus_text_round_trip(spark, sf001):
+    from babelstream.plans import models
+    from babelstream.sources.corpus import read_corpus_text
+
+    work = tempfile.mkdtemp(prefix="corpus-")
+    exported = models.corpus_prefix_export(spark, sf001, out_root=work)
+    n = tb.lines(spark, sf001).count()
+    back = read_corpus_text(spark, f"{work}/dataset_{n}")
+    want = exported.where(F.col("prefix_rows") == n).select(F.col("position").alias("line_no"), "value")
+    assert _rows(back, ["line_no", "value"]) == _rows(want, ["line_no", "value"])
