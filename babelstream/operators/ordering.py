@@ -1,42 +1,51 @@
 """Dense 0-based positions in a key order, without a single-task global sort.
 
 When the key is already dense from 0 (checked with one small aggregate) the
-position is the key itself. Otherwise the rows are range-partitioned on the
-key, sorted within partitions, numbered locally, and shifted by the row
-counts of the partitions before them (one row per partition reaches the
-driver-free broadcast join).
+position is the key itself. Otherwise rows are grouped into buckets of
+consecutive keys, numbered inside their bucket by a window partitioned by the
+bucket, and shifted by the row count of all earlier buckets (a running sum
+over one row per bucket). Every step is a pure function of the data, so a
+retried or re-planned stage numbers rows identically.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Target number of rows per bucket when keys are spread evenly.
+ROWS_PER_BUCKET = 1 << 20
 
-def with_positions(df: DataFrame, key: str | list[str], out: str = "position",
-                   partitions: int | None = None) -> DataFrame:
-    """Add ``out`` = rank from 0 in the order of ``key`` (unique, non-null; one column or several)."""
-    keys = [key] if isinstance(key, str) else list(key)
-    if len(keys) == 1:
-        stats = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count("*").alias("n")).first()
-        n = int(stats["n"] or 0)
-        if n == 0 or (int(stats["lo"]) == 0 and int(stats["hi"]) == n - 1):
-            return df.withColumn(out, F.col(keys[0]).cast("long"))
-    parts = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ranged = (
-        df.repartitionByRange(parts, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-    )
-    local = ranged.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
-    counts = local.groupBy("_pid").agg(F.count("*").alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("_pid", "_offset")
+
+def positions_in_buckets(df: DataFrame, buckets: list[Column | str], order: list[Column | str],
+                         out: str = "position") -> DataFrame:
+    """Add ``out``: rank from 0 in the order (buckets..., order...).
+
+    ``buckets`` must be ordered consistently with ``order`` (every row of an
+    earlier bucket comes first) and each bucket must fit one task.
+    """
+    bcols = [F.col(b) if isinstance(b, str) else b for b in buckets]
+    names = [f"_b{i}" for i in range(len(bcols))]
+    keyed = df.select("*", *[c.alias(n) for c, n in zip(bcols, names)])
+    counts = keyed.groupBy(*names).agg(F.count("*").alias("_n"))
+    before = Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*names, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy(*names).orderBy(*order)
+    numbered = keyed.withColumn("_rn", F.row_number().over(inside))
     return (
-        local.join(F.broadcast(offsets), "_pid")
-        .withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_pid", "_mid", "_local", "_offset")
+        numbered.join(offsets, names)
+        .withColumn(out, (F.col("_offset") + F.col("_rn") - 1).cast("long"))
+        .drop(*names, "_rn", "_offset")
     )
+
+
+def with_positions(df: DataFrame, key: str, out: str = "position") -> DataFrame:
+    """Add ``out`` = rank of the unique, non-null integer ``key`` from 0."""
+    stats = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count("*").alias("n")).first()
+    n = int(stats["n"] or 0)
+    if n == 0 or (int(stats["lo"]) == 0 and int(stats["hi"]) == n - 1):
+        return df.withColumn(out, F.col(key).cast("long"))
+    lo, hi = int(stats["lo"]), int(stats["hi"])
+    width = max(1, ((hi - lo + 1) * ROWS_PER_BUCKET) // n)
+    bucket = F.floor((F.col(key) - F.lit(lo)) / F.lit(width)).cast("long")
+    return positions_in_buckets(df, [bucket], [key], out)

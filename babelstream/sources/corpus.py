@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from babelstream.operators.ordering import with_positions
+from babelstream.operators.ordering import positions_in_buckets
 
 
 def read_corpus_text(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFrame:
@@ -13,8 +13,8 @@ def read_corpus_text(spark: SparkSession, path: str, line_sep: str = "\n") -> Da
 
     Line order is (file path, start offset of the split, row order within the
     split); ``monotonically_increasing_id`` gives the last one because a task
-    reads its split front to back. The order is made dense by a
-    range-partitioned ranking, never a single-task sort. Lines end at
+    reads its split front to back. Each split is one bucket of the dense
+    ranking, so no task sees more than one split's lines. Lines end at
     ``line_sep`` only, so a carriage return before it stays in the value.
     """
     raw = spark.read.option("lineSep", line_sep).text(path).select(
@@ -23,5 +23,5 @@ def read_corpus_text(spark: SparkSession, path: str, line_sep: str = "\n") -> Da
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_id"),
     )
-    ranked = with_positions(raw, ["_file", "_start", "_id"], out="line_no")
+    ranked = positions_in_buckets(raw, ["_file", "_start"], ["_id"], out="line_no")
     return ranked.select("line_no", "value")

@@ -200,3 +200,13 @@ def test_run_without_windows_reports_zero(spark):
     empty = _window_fixture(spark).where("false")
     rep = windows.evaluate_runs(runs, empty, ["run"]).first()
     assert (rep.tot_test, rep.accuracy, rep.stop_tick) == (0, None, None)
+
+
+def test_positions_of_sparse_keys(spark, monkeypatch):
+    from babelstream.operators import ordering
+
+    monkeypatch.setattr(ordering, "ROWS_PER_BUCKET", 7)
+    keys = [k * k + 3 for k in range(200)]  # made-up sparse keys, uneven gaps
+    df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k long, want long").repartition(5)
+    got = ordering.with_positions(df, "k").collect()
+    assert sorted((r.position, r.want) for r in got) == [(i, i) for i in range(200)]
