@@ -8,7 +8,7 @@ the confusion matrix before the plateau stop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from babelstream import config
@@ -160,6 +160,37 @@ def accuracy_by_text_length(spark: SparkSession, folder: str, model_id: str = DE
     )
 
 
+def tick_accuracy(spark: SparkSession, folder: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
+    """Per test second: scored records, correct ones and accuracy, without windowing.
+
+    The unsmoothed companion of the sliding windows: it shows which seconds of
+    test traffic the model gets wrong.
+    """
+    scored = online_score(spark, folder, model_id)
+    out = scored.groupBy("tick").agg(
+        F.count("*").alias("rows"),
+        F.count(F.when(F.col("prediction") == F.col("label"), 1)).alias("correct"),
+    )
+    return out.withColumn("accuracy", F.col("correct") / F.col("rows"))
+
+
+def weight_drift(spark: SparkSession, folder: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
+    """Per training second: how far its batch moved the weights (Euclidean distance and norm).
+
+    Large steps late in training show the step-size restart of every batch at
+    work; the window runs over one row per committed second.
+    """
+    commits = online_train(spark, folder, model_id)
+    prev = F.lag("weights").over(Window.orderBy("tick"))
+    step = F.aggregate(
+        F.zip_with("weights", F.coalesce(prev, F.array_repeat(F.lit(0.0), F.size("weights"))), lambda a, b: (a - b) * (a - b)),
+        F.lit(0.0),
+        lambda acc, x: acc + x,
+    )
+    norm = F.aggregate(F.transform("weights", lambda a: a * a), F.lit(0.0), lambda acc, x: acc + x)
+    return commits.select("tick", "rows", "iterations", F.sqrt(step).alias("step"), F.sqrt(norm).alias("norm"))
+
+
 # --------------------------------------------------------------------------
 # evaluation of window counts
 # --------------------------------------------------------------------------

@@ -176,3 +176,22 @@ def test_grid_cells_equal_single_experiments(spark, sf0001):
         g = grid[(t, e)]
         assert (g.stop_tick, g.true_it, g.true_en, g.false_it, g.false_en, g.tot_test) == (
             one.stop_tick, one.true_it, one.true_en, one.false_it, one.false_en, one.tot_test)
+
+
+def test_tick_accuracy_and_weight_drift(spark, sf0001):
+    scored = runs.online_score(spark, sf0001).collect()
+    per_tick = defaultdict(lambda: [0, 0])
+    for r in scored:
+        per_tick[r.tick][0] += 1
+        per_tick[r.tick][1] += int(r.prediction == r.label)
+    got = {r.tick: (r.rows, r.correct, r.accuracy) for r in runs.tick_accuracy(spark, sf0001).collect()}
+    assert got == {t: (n, c, c / n) for t, (n, c) in per_tick.items()}
+
+    commits = sorted(runs.online_train(spark, sf0001).collect(), key=lambda r: r.tick)
+    drift = {r.tick: r for r in runs.weight_drift(spark, sf0001).collect()}
+    prev = np.zeros(len(commits[0].weights))
+    for c in commits:
+        w = np.asarray(c.weights)
+        assert drift[c.tick].step == pytest.approx(float(np.linalg.norm(w - prev)), abs=1e-12)
+        assert drift[c.tick].norm == pytest.approx(float(np.linalg.norm(w)), abs=1e-12)
+        prev = w
