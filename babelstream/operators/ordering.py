@@ -39,13 +39,21 @@ def positions_in_buckets(df: DataFrame, buckets: list[Column | str], order: list
     )
 
 
-def with_positions(df: DataFrame, key: str, out: str = "position") -> DataFrame:
-    """Add ``out`` = rank of the unique, non-null integer ``key`` from 0."""
-    stats = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count("*").alias("n")).first()
-    n = int(stats["n"] or 0)
-    if n == 0 or (int(stats["lo"]) == 0 and int(stats["hi"]) == n - 1):
+def key_stats(df: DataFrame, key: str) -> tuple[int, int, int]:
+    """(min, max, count) of a key column, in one small aggregate."""
+    r = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count("*").alias("n")).first()
+    return int(r["lo"] or 0), int(r["hi"] or 0), int(r["n"] or 0)
+
+
+def with_positions(df: DataFrame, key: str, out: str = "position",
+                   stats: tuple[int, int, int] | None = None) -> DataFrame:
+    """Add ``out`` = rank of the unique, non-null integer ``key`` from 0.
+
+    ``stats`` is the key's (min, max, count) when the caller has it already.
+    """
+    lo, hi, n = stats or key_stats(df, key)
+    if n == 0 or (lo == 0 and hi == n - 1):
         return df.withColumn(out, F.col(key).cast("long"))
-    lo, hi = int(stats["lo"]), int(stats["hi"])
     width = max(1, ((hi - lo + 1) * ROWS_PER_BUCKET) // n)
     bucket = F.floor((F.col(key) - F.lit(lo)) / F.lit(width)).cast("long")
     return positions_in_buckets(df, [bucket], [key], out)

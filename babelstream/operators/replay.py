@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from babelstream.functions import text as tx
-from babelstream.operators.ordering import with_positions
+from babelstream.operators.ordering import key_stats, with_positions
 
 
 @dataclass(frozen=True)
@@ -30,16 +30,15 @@ class Slicing:
     def default(n: int, skip: int | None = None, rows_per_tick: int | None = None) -> "Slicing":
         return Slicing(
             n,
-            int(0.4 * n) if skip is None else int(skip),
+            (2 * n) // 5 if skip is None else int(skip),
             max(1, n // 100) if rows_per_tick is None else max(1, int(rows_per_tick)),
         )
 
 
 def positioned_lines(lines: DataFrame) -> tuple[DataFrame, int]:
     """Lines with their 0-based position, and the number of lines."""
-    pos = with_positions(lines.select("line_no", "value"), "line_no")
-    n = lines.count()
-    return pos, n
+    stats = key_stats(lines, "line_no")
+    return with_positions(lines.select("line_no", "value"), "line_no", stats=stats), stats[2]
 
 
 def sent_lines(positioned: DataFrame, sl: Slicing, ticks: int) -> DataFrame:

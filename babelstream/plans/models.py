@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from babelstream import config
-from babelstream.operators.ordering import with_positions
+from babelstream.operators.ordering import key_stats, with_positions
 from babelstream.functions import text as tx
 from babelstream.plans.tokens import MIN_COUNT
 from babelstream.sources import tables as tb
@@ -105,9 +105,10 @@ def corpus_prefix_export(spark: SparkSession, folder: str, sizes: tuple[int, ...
     partitions, so its part files concatenate in line order.
     """
     lines = tb.lines(spark, folder)
-    n = lines.count()
+    stats = key_stats(lines, "line_no")
+    n = stats[2]
     sizes = sizes or (n // 10, n)
-    pos = with_positions(lines.select("line_no", "value"), "line_no")
+    pos = with_positions(lines.select("line_no", "value"), "line_no", stats=stats)
     root = out_root or config.work_dir(spark, "corpus")
     parts = []
     for size in sorted(set(int(s) for s in sizes)):
@@ -136,10 +137,11 @@ def embedding_build(spark: SparkSession, folder: str, pairs: list[tuple[int, int
     vocabulary and its vectors are assembled on the driver by Spark ML.
     """
     lines = tb.lines(spark, folder)
-    n = lines.count()
+    stats = key_stats(lines, "line_no")
+    n = stats[2]
     pairs = pairs or [(n, d) for d in DEFAULT_DIMS]
     root = out_root or config.work_dir(spark, "models")
-    pos = with_positions(lines.select("line_no", "value"), "line_no")
+    pos = with_positions(lines.select("line_no", "value"), "line_no", stats=stats)
     for size in sorted({s for s, _ in pairs}):
         prefix = pos.where(F.col("position") < size)
         sentences = prefix.where(tx.has_comma("value")).select(

@@ -21,7 +21,7 @@ from babelstream.operators.featurize import (
     parsed_messages,
     raw_records,
 )
-from babelstream.operators.ordering import with_positions
+from babelstream.operators.ordering import key_stats, with_positions
 from babelstream.sources import tables as tb
 from babelstream.sources.tables import DEFAULT_MODEL, RECORD_KEY
 from babelstream.sources.vectors import load_model
@@ -218,9 +218,10 @@ def vocabulary_growth(spark: SparkSession, folder: str, fractions: tuple[float,
     are counted per prefix.
     """
     lines = tb.lines(spark, folder)
-    n = lines.count()
+    stats = key_stats(lines, "line_no")
+    n = stats[2]
     sizes = [(f, (n * round(f * 1000)) // 1000) for f in fractions]
-    pos = with_positions(lines.select("line_no", "value"), "line_no")
+    pos = with_positions(lines.select("line_no", "value"), "line_no", stats=stats)
     toks = corpus_tokens(pos, keep_cols=["position"])
     per_word = toks.groupBy("token").agg(
         *[F.count(F.when(F.col("position") < size, 1)).alias(f"c{i}") for i, (_, size) in enumerate(sizes)]
