@@ -84,10 +84,15 @@ def descend(x: np.ndarray, y: np.ndarray, w: np.ndarray, p: SGDParams) -> tuple[
     return w, iterations
 
 
-def descend_ticks(pdf: pd.DataFrame, w: np.ndarray, p: SGDParams) -> list[Commit]:
-    """Train over every tick of an in-memory run, in tick order."""
+def descend_ticks(pdf: pd.DataFrame, w: np.ndarray, p: SGDParams, order: list[str] = ()) -> list[Commit]:
+    """Train over every tick of an in-memory run, in tick order.
+
+    Rows of a tick are put in ``order`` first, so a retried task (whose input
+    arrives in another order) sums in the same order and commits identical
+    weights.
+    """
     out: list[Commit] = []
-    for tick, grp in pdf.sort_values("tick", kind="stable").groupby("tick", sort=True):
+    for tick, grp in pdf.sort_values(["tick", *order], kind="stable").groupby("tick", sort=True):
         x = np.stack(grp["features"].to_numpy()).astype(float)
         y = grp["label"].to_numpy(dtype=float)
         w, iters = descend(x, y, w, p)
@@ -100,16 +105,18 @@ def _in_task_limit(spark: SparkSession) -> int:
 
 
 def train_runs(examples: DataFrame, run_keys: list[str], params: SGDParams = SGDParams(),
-               start: dict | None = None) -> DataFrame:
+               start: dict | None = None, order: list[str] = ()) -> DataFrame:
     """Train one independent online run per value of ``run_keys``.
 
     ``examples`` has the run keys, tick, label and features (whose length is
     the run's dimension). Every run starts from zeros unless ``start`` maps a
-    run-key tuple to starting weights. Returns run keys, tick, rows,
-    iterations, weights: one row per tick with examples.
+    run-key tuple to starting weights; ``order`` names columns that fix the
+    row order inside a tick. Returns run keys, tick, rows, iterations,
+    weights: one row per tick with examples.
     """
     spark = examples.sparkSession
-    data = examples.select(*run_keys, "tick", "label", "features")
+    order = list(order)
+    data = examples.select(*run_keys, "tick", "label", "features", *order)
     sizes = data.groupBy(*run_keys).agg(
         F.sum(F.size("features")).alias("values"), F.max(F.size("features")).alias("dim")
     ).collect()  # one row per run
@@ -125,7 +132,7 @@ def train_runs(examples: DataFrame, run_keys: list[str], params: SGDParams = SGD
         def run(pdf: pd.DataFrame) -> pd.DataFrame:
             key = tuple(pdf[k].iloc[0] for k in key_names)
             w0 = np.asarray(start.get(key, np.zeros(dims[key])), dtype=float)
-            commits = descend_ticks(pdf, w0, params)
+            commits = descend_ticks(pdf, w0, params, order)
             rows = {k: [v] * len(commits) for k, v in zip(key_names, key)}
             rows.update(
                 tick=[c.tick for c in commits],

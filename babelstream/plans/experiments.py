@@ -87,7 +87,7 @@ def run_experiments(
         [(m, max(t for t, _, mm in runs if mm == m)) for m in models], "model_id string, max_t int"
     )
     train = examples.join(F.broadcast(max_t), "model_id").where(F.col("tick") < F.col("max_t"))
-    commits = learn.train_runs(train, ["model_id"], learn.SGDParams(max_iter=max_iter))
+    commits = learn.train_runs(train, ["model_id"], learn.SGDParams(max_iter=max_iter), order=["line_no"])
     commits.write.mode("overwrite").parquet(f"{work}/weights")
     commits = spark.read.parquet(f"{work}/weights")
 

@@ -54,7 +54,9 @@ def train_examples(examples: DataFrame, weights_table: str, max_iter: int = 50)
         if last:
             train = train.where(F.col("tick") > last[0]["tick"])
             start = {(0,): last[0]["weights"]}
-    new = learn.train_runs(train, ["_run"], learn.SGDParams(max_iter=max_iter), start=start)
+    new = learn.train_runs(
+        train, ["_run"], learn.SGDParams(max_iter=max_iter), start=start, order=["kafka_partition", "kafka_offset"]
+    )
     new.drop("_run").write.mode("append").parquet(weights_table)
     return spark.read.parquet(weights_table)
 

@@ -195,3 +195,48 @@ def test_tick_accuracy_and_weight_drift(spark, sf0001):
         assert drift[c.tick].step == pytest.approx(float(np.linalg.norm(w - prev)), abs=1e-12)
         assert drift[c.tick].norm == pytest.approx(float(np.linalg.norm(w)), abs=1e-12)
         prev = w
+
+
+def _ingest_python(payload):
+    if payload is None:
+        return "null_payload", None, None, None
+    try:
+        text = payload.decode("utf-8")
+    except UnicodeDecodeError:
+        return "bad_encoding", None, None, None
+    try:
+        line = json.loads(text)
+    except ValueError:
+        line = None
+    if not isinstance(line, str):
+        return "not_json", None, None, None
+    if line == "":
+        return "empty", line, None, None
+    if "," not in line:
+        return "no_comma", line, None, None
+    parts = line.split(",")
+    label = _label(parts[1])
+    if label is None:
+        return "bad_label", line, None, None
+    return "ok", line, parts[0], label
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_message_ingest_statuses_match_python(spark, request, tables):
+    from babelstream.streaming import ingest
+
+    folder = request.getfixturevalue(tables)
+    msgs = pd.read_parquet(f"{folder}/topic_messages.parquet").drop_duplicates(
+        ["topic", "kafka_partition", "kafka_offset"]
+    )
+    want = {
+        (t, p, o): _ingest_python(None if b is None else bytes(b))
+        for t, p, o, b in zip(msgs.topic, msgs.kafka_partition, msgs.kafka_offset, msgs.payload)
+    }
+    got = {
+        (r.topic, r.kafka_partition, r.kafka_offset): (r.status, r.line, r.text, r.label)
+        for r in ingest.message_ingest(spark, folder).collect()
+    }
+    assert got.keys() == want.keys()
+    bad = [(k, got[k], want[k]) for k in want if got[k] != want[k]]
+    assert not bad, bad[:5]
