@@ -59,16 +59,14 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per session.
 
     Jobs that run Python code in tasks (pandas UDFs) call this; it zips the
-    installed package into the checkpoint folder and adds it with
-    ``addPyFile``, which is what ``--py-files`` does at submit time.
+    installed package on the driver and adds it with ``addPyFile``, which is
+    what ``--py-files`` does at submit time.
     """
     if spark.conf.get(_SHIPPED_CONF, "") == spark.sparkContext.applicationId:
         return
     here = os.path.dirname(os.path.abspath(__file__))
-    base = f"{checkpoint_root(spark)}/pyfiles-{uuid.uuid4().hex[:8]}"
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    os.makedirs(base, exist_ok=True)
+    # the archive is code, served by the driver to executors like --py-files
+    base = tempfile.mkdtemp(prefix="babelstream-pyfiles-")
     archive = shutil.make_archive(f"{base}/babelstream", "zip", os.path.dirname(here), os.path.basename(here))
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(_SHIPPED_CONF, spark.sparkContext.applicationId)

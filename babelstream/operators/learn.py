@@ -239,11 +239,15 @@ def margin_of(features: Column, weights: Column) -> Column:
 def weights_as_of(spark: SparkSession, examples: DataFrame, commits: DataFrame, dim: int) -> DataFrame:
     """Attach to each example the weights of the greatest committed tick below its tick.
 
-    ``commits`` has one row per training tick (bounded by the run's seconds).
-    The as-of match is computed over distinct ticks only: a window over the
-    union of commit ticks and example ticks (a few rows per second), then two
-    equi-joins whose small sides are broadcast.
+    ``commits`` has one row per training tick. The as-of match is computed
+    over distinct ticks only (a window over one row per second), then joined
+    to the examples on the exact tick and on the weights' tick. Both small
+    sides are measured first and broadcast only under the limit; above it the
+    examples are salted by their key so one busy second cannot overload a
+    reducer.
     """
+    from babelstream.operators.featurize import join_small
+
     ex_ticks = examples.select("tick").distinct().withColumn("is_commit", F.lit(0))
     cm_ticks = commits.select("tick").withColumn("is_commit", F.lit(1))
     w = Window.orderBy("tick", "is_commit").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -255,10 +259,12 @@ def weights_as_of(spark: SparkSession, examples: DataFrame, commits: DataFrame,
     )
     zeros = F.array_repeat(F.lit(0.0), dim)
     wt = commits.select(F.col("tick").alias("weights_tick"), "weights")
-    return (
-        examples.join(F.broadcast(mapping), "tick", "left")
-        .join(F.broadcast(wt), "weights_tick", "left")
-        .withColumn("weights", F.coalesce(F.col("weights"), zeros))
+    n_ticks = mapping.count()
+    n_commits = commits.count()
+    salt = [c for c in ("topic", "kafka_partition", "kafka_offset", "line_no") if c in examples.columns] or ["tick"]
+    with_tick = join_small(examples, mapping, 16 * n_ticks + 64, "tick", salt, "left")
+    return join_small(with_tick, wt, (8 * dim + 32) * n_commits + 64, "weights_tick", salt, "left").withColumn(
+        "weights", F.coalesce(F.col("weights"), zeros)
     )
 
 

@@ -22,8 +22,9 @@ def vector_model_check(spark: SparkSession, folder: str) -> DataFrame:
     """Per model id in metadata or vectors: counts, bad lengths, non-finite vectors and an ok flag."""
     meta = tb.vector_models(spark, folder).select("model_id", "vector_size", "num_words")
     wv = tb.word_vectors(spark, folder)
-    # metadata has one row per stored model, so it is broadcast to tag each vector row
-    tagged = wv.join(F.broadcast(meta.select("model_id", F.col("vector_size").alias("_size"))), "model_id", "left")
+    # metadata has one row per stored model; the join lets adaptive execution
+    # broadcast it after measuring it
+    tagged = wv.join(meta.select("model_id", F.col("vector_size").alias("_size")), "model_id", "left")
     bad_len = F.col("_size").isNull() | (F.size("vector") != F.col("_size"))
     non_finite = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(float("inf"))))
     stats = tagged.groupBy("model_id").agg(

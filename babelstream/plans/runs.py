@@ -318,7 +318,7 @@ def web_experiment(spark: SparkSession, folder: str, report_root: str | None = N
     model = F.when(trimmed.isNull() | (trimmed == ""), F.lit(default_model)).otherwise(trimmed)
     known = wv.select(F.col("model_id").alias("model"), F.lit(True).alias("_known")).distinct()
     checked = req.select("request_id", "training_seconds", "test_seconds", model.alias("model")).join(
-        F.broadcast(known), "model", "left"
+        known, "model", "left"
     )
     def bad(c: str):
         return F.col(c).isNull() | (F.col(c) < lo) | (F.col(c) > hi)
@@ -338,7 +338,7 @@ def web_experiment(spark: SparkSession, folder: str, report_root: str | None = N
         root = report_root or config.work_dir(spark, "reports")
         store_reports(rep, f"{root}/table")
     rep = rep.withColumnRenamed("model_id", "model")
-    out = checked.join(F.broadcast(rep), ["training_seconds", "test_seconds", "model"], "left")
+    out = checked.join(rep, ["training_seconds", "test_seconds", "model"], "left")
     valid = F.col("valid")
     return out.select(
         "request_id",

@@ -30,12 +30,15 @@ MIN_COUNT = 5
 LENGTH_BUCKETS = [("1", 1, 1), ("2-3", 2, 3), ("4-7", 4, 7), ("8-15", 8, 15), ("16+", 16, None)]
 
 
-def _top_ranked(df: DataFrame, order: list, top: int, part: list[str] = ()) -> DataFrame:
-    """Rank rows within ``part`` by ``order`` and keep ranks 1..top."""
-    w = Window.partitionBy(*part).orderBy(*order) if part else Window.orderBy(*order)
-    if not part:
-        df = df.orderBy(*order).limit(top)
-    return df.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
+def _top_ranked(df: DataFrame, order: list, top: int) -> DataFrame:
+    """The first ``top`` rows in ``order``, ranked from 1.
+
+    ``orderBy(...).limit`` plans a distributed top-k (each task keeps its best
+    ``top`` rows), so only ``top`` rows per task are merged; the rank window
+    then runs over those few rows.
+    """
+    best = df.orderBy(*order).limit(top)
+    return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
 def token_drop_counts(spark: SparkSession, folder: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
@@ -132,7 +135,11 @@ def token_frequency_by_label(spark: SparkSession, folder: str, model_id: str = D
     matched = flag_known(toks, model, salt_cols=[*RECORD_KEY, "pos"]).where(F.col("known"))
     counts = matched.groupBy("label", "token").agg(F.count("*").alias("n"))
     totals = counts.groupBy("label").agg(F.sum("n").alias("_total"))
-    ranked = _top_ranked(counts, [F.desc("n"), F.asc("token")], top, ["label"])
+    # labels are only 0 and 1: one distributed top-k per label
+    ranked = None
+    for lab in (0.0, 1.0):
+        part = _top_ranked(counts.where(F.col("label") == lab), [F.desc("n"), F.asc("token")], top)
+        ranked = part if ranked is None else ranked.unionByName(part)
     return ranked.join(totals, "label").select(
         "label", "rank", "token", "n", (F.col("n") / F.col("_total")).alias("share")
     )
