@@ -25,6 +25,8 @@ from babelstream.sources.vectors import VectorModel, load_model, models_with_vec
 GRID_TRAINING = (5, 15, 20, 30)
 GRID_TEST = (2, 5, 10, 15, 20, 30)
 FORM_RANGE = (2, 30)
+# Buckets of matched-token counts: label, lowest and highest count (None: no upper end).
+LENGTH_BUCKETS = [("1", 1, 1), ("2-3", 2, 3), ("4-7", 4, 7), ("8-15", 8, 15), ("16+", 16, None)]
 
 
 # --------------------------------------------------------------------------
@@ -148,10 +150,9 @@ def accuracy_by_text_length(spark: SparkSession, folder: str, model_id: str = DE
     """Test accuracy and mean |margin| per bucket of known-token count."""
     scored = _scored(spark, folder, model_id)
     bucket = None
-    for name, lo, hi in [("1", 1, 1), ("2-3", 2, 3), ("4-7", 4, 7), ("8-15", 8, 15)]:
-        cond = F.col("n_known").between(lo, hi)
+    for name, lo, hi in LENGTH_BUCKETS:
+        cond = F.col("n_known") >= lo if hi is None else F.col("n_known").between(lo, hi)
         bucket = F.when(cond, F.lit(name)) if bucket is None else bucket.when(cond, F.lit(name))
-    bucket = bucket.otherwise(F.lit("16+"))
     out = scored.groupBy(bucket.alias("bucket")).agg(
         F.count("*").alias("rows"),
         F.count(F.when(F.col("prediction") == F.col("label"), 1)).alias("correct"),

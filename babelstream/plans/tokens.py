@@ -27,7 +27,6 @@ from babelstream.sources.tables import DEFAULT_MODEL, RECORD_KEY
 from babelstream.sources.vectors import load_model
 
 MIN_COUNT = 5
-LENGTH_BUCKETS = [("1", 1, 1), ("2-3", 2, 3), ("4-7", 4, 7), ("8-15", 8, 15), ("16+", 16, None)]
 
 
 def _top_ranked(df: DataFrame, order: list, top: int) -> DataFrame:
