@@ -75,47 +75,31 @@ def json_string_value(col: Column | str) -> Column:
     )
 
 
-def _hex4(code: Column) -> Column:
-    return F.concat(F.lit("\\u"), F.lpad(F.lower(F.hex(code)), 4, "0"))
-
-
-_SHORT_ESCAPES = {'"': '\\"', "\\": "\\\\", "\b": "\\b", "\f": "\\f", "\n": "\\n", "\r": "\\r", "\t": "\\t"}
+# A character that JSON output never contains raw (control characters are
+# always escaped), used to mask escaped backslashes while hex digits change case.
+_MASK = "\u0001"
 
 
 def json_string_literal(col: Column | str) -> Column:
     """Encode text as an ASCII-only JSON string literal.
 
-    Quote, backslash and the five short control escapes use their two-character
-    forms; other code points below U+0020 and every code point above U+007F
-    become lower-case ``\\uXXXX``; code points above U+FFFF become a surrogate
-    pair. Lines of plain printable ASCII take a fast path with no per-character
-    work.
+    Quote, backslash and \\b \\f \\n \\r \\t use their two-character forms;
+    other code points below U+0020 and every code point above U+007F become
+    ``\\uXXXX`` with lower-case hex digits, code points above U+FFFF a
+    surrogate pair. Spark's JSON writer does the escaping with code points for
+    non-ASCII characters; its upper-case hex digits are then lower-cased
+    inside escapes only. Escaped backslashes are masked first, so every
+    remaining ``\\u`` starts an escape. Whole-string operations only, no
+    per-character arrays.
     """
     c = _c(col)
-    plain = c.rlike(r'^[\x20\x21\x23-\x5b\x5d-\x7f]*$')
-
-    def escape(ch: Column) -> Column:
-        code = F.ascii(ch)
-        out = None
-        for raw, esc in _SHORT_ESCAPES.items():
-            cond = ch == F.lit(raw)
-            out = F.when(cond, F.lit(esc)) if out is None else out.when(cond, F.lit(esc))
-        astral = code - 0x10000
-        out = (
-            out.when(code < 0x20, _hex4(code))
-            .when(code < 0x80, ch)
-            .when(code < 0x10000, _hex4(code))
-            .otherwise(
-                F.concat(
-                    _hex4(F.lit(0xD800) + F.shiftright(astral, 10)),
-                    _hex4(F.lit(0xDC00) + astral.bitwiseAND(0x3FF)),
-                )
-            )
-        )
-        return out
-
-    escaped = F.array_join(F.transform(F.regexp_extract_all(c, F.lit(r"(?s)."), 0), escape), "")
-    return F.concat(F.lit('"'), F.when(plain, c).otherwise(escaped), F.lit('"'))
+    js = F.to_json(F.array(c), {"writeNonAsciiCharacterAsCodePoint": "true"})
+    body = F.substring(js, F.lit(2), F.length(js) - F.lit(2))
+    masked = F.replace(body, F.lit("\\\\"), F.lit(_MASK))
+    for upper in "ABCDEF":
+        masked = F.regexp_replace(masked, r"(?<=\\u[0-9a-fA-F]{0,3})" + upper, upper.lower())
+    out = F.replace(masked, F.lit(_MASK), F.lit("\\\\"))
+    return F.when(c.isNotNull(), out)
 
 
 # --------------------------------------------------------------------------

@@ -78,9 +78,18 @@ def pool(joined: DataFrame, keys: list[str], dim: int, pooling: str = "dim") ->
 
 
 def explode_tokens(records: DataFrame, keys: list[str], text_col: str = "text", normalize: bool = False,
-                   url_rule: str = "stream") -> DataFrame:
-    """One row per kept token of each record, with its position."""
-    exploded = records.select(*keys, F.posexplode(tx.tokenize(text_col)).alias("pos", "token"))
+                   url_rule: str = "stream", usable: Column | None = None) -> DataFrame:
+    """One row per kept token of each record, with its position.
+
+    Rows where ``usable`` is false explode to nothing. Expressing the record
+    filter this way (instead of a ``where`` before the explode) keeps the
+    decoded line computed once per record: a pushed-down filter would copy the
+    whole decoding chain into its predicate once per reference.
+    """
+    tokens = tx.tokenize(text_col)
+    if usable is not None:
+        tokens = F.when(usable, tokens)
+    exploded = records.select(*keys, F.posexplode(tokens).alias("pos", "token"))
     kept = exploded.where(tx.keep_token(F.col("token"), url_rule))
     if normalize:
         kept = kept.withColumn("token", tx.normalize_token(F.col("token")))
@@ -88,13 +97,14 @@ def explode_tokens(records: DataFrame, keys: list[str], text_col: str = "text",
 
 
 def featurize(records: DataFrame, model: VectorModel, keys: list[str], *, text_col: str = "text",
-              pooling: str = "dim", normalize: bool = False, url_rule: str = "stream") -> DataFrame:
-    """Pooled features of records that have at least one known token.
+              pooling: str = "dim", normalize: bool = False, url_rule: str = "stream",
+              usable: Column | None = None) -> DataFrame:
+    """Pooled features of the usable records that have at least one known token.
 
     ``records`` holds one row per record with ``keys`` and ``text_col``; the
     keys (which should include the label) are carried to the output.
     """
-    toks = explode_tokens(records, keys, text_col, normalize, url_rule)
+    toks = explode_tokens(records, keys, text_col, normalize, url_rule, usable)
     joined = lookup(toks, model, salt_cols=[*keys, "pos"])
     return pool(joined, keys, model.dim, pooling)
 
@@ -128,14 +138,13 @@ def parse_lines(df: DataFrame, decode: str = "strip", split: str = "positional")
 
 
 def parsed_messages(msgs: DataFrame, decode: str = "strip", split: str = "positional") -> DataFrame:
-    """Usable records: decoded, with a comma, text and a 0/1 label, de-duplicated.
+    """Distinct records, decoded: topic, kafka_partition, kafka_offset, tick, text, label.
 
-    Columns: topic, kafka_partition, kafka_offset, tick, text, label.
+    ``label`` is null when the record is not usable (no comma, or a label
+    that is not 0 or 1); callers keep usable rows with ``label IS NOT NULL``.
     """
     df = parse_lines(raw_records(msgs, need_comma=decode == "strip"), decode, split)
-    return df.where(F.col("label").isNotNull()).select(
-        *RECORD_KEY, tx.tick_of("ts").alias("tick"), "text", "label"
-    )
+    return df.select(*RECORD_KEY, tx.tick_of("ts").alias("tick"), "text", "label")
 
 
 def message_examples(msgs: DataFrame, model: VectorModel, *, decode: str = "strip", split: str = "positional",
@@ -145,7 +154,10 @@ def message_examples(msgs: DataFrame, model: VectorModel, *, decode: str = "stri
     Columns: topic, kafka_partition, kafka_offset, tick, label, n_known, features.
     """
     recs = parsed_messages(msgs, decode, split)
-    out = featurize(recs, model, [*RECORD_KEY, "tick", "label"], pooling=pooling, normalize=normalize)
+    out = featurize(
+        recs, model, [*RECORD_KEY, "tick", "label"], pooling=pooling, normalize=normalize,
+        usable=F.col("label").isNotNull(),
+    )
     return out.select(*EXAMPLE_COLUMNS)
 
 
@@ -155,4 +167,4 @@ def kept_message_tokens(msgs: DataFrame) -> DataFrame:
     Columns: topic, kafka_partition, kafka_offset, pos, token.
     """
     df = parse_lines(raw_records(msgs), "strip")
-    return explode_tokens(df.where(F.col("text").isNotNull()), RECORD_KEY)
+    return explode_tokens(df, RECORD_KEY, usable=F.col("text").isNotNull())

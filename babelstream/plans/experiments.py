@@ -43,8 +43,8 @@ def line_examples(sent: DataFrame, model: VectorModel) -> DataFrame:
     Columns: line_no, tick, label, n_known, features.
     """
     recs = parse_lines(sent.withColumn("payload", F.col("payload").cast("binary")), "strip")
-    recs = recs.where(F.col("label").isNotNull()).select("line_no", "tick", "text", "label")
-    return featurize(recs, model, ["line_no", "tick", "label"])
+    recs = recs.select("line_no", "tick", "text", "label")
+    return featurize(recs, model, ["line_no", "tick", "label"], usable=F.col("label").isNotNull())
 
 
 def run_experiments(

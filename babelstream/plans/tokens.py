@@ -40,11 +40,21 @@ def _top_ranked(df: DataFrame, order: list, top: int) -> DataFrame:
     return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def explode_tokens_all(recs: DataFrame) -> DataFrame:
+    """Every token (kept or not) of the comma-bearing records, with its position.
+
+    Records without a comma explode to nothing; no filter precedes the
+    explode, so the decoded line is computed once per record.
+    """
+    tokens = F.when(F.col("text").isNotNull(), tx.tokenize("text"))
+    return recs.select(*RECORD_KEY, F.posexplode(tokens).alias("pos", "token"))
+
+
 def token_drop_counts(spark: SparkSession, folder: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
     """Per topic: records, tokens, and how many each rule drops, keeps, leaves empty or finds known."""
     model = load_model(tb.word_vectors(spark, folder), model_id)
-    recs = parse_lines(raw_records(tb.messages(spark, folder)), "strip").where(F.col("text").isNotNull())
-    toks = recs.select(*RECORD_KEY, F.posexplode(tx.tokenize("text")).alias("pos", "token"))
+    recs = parse_lines(raw_records(tb.messages(spark, folder)), "strip")
+    toks = explode_tokens_all(recs)
     toks = toks.withColumn("reason", tx.drop_reason(F.col("token")))
     kept = toks.withColumn("token", F.when(F.col("reason").isNull(), F.col("token")))
     flagged = flag_known(kept, model, salt_cols=[*RECORD_KEY, "pos"])
@@ -71,8 +81,8 @@ def model_coverage(spark: SparkSession, folder: str) -> DataFrame:
     per-model counts and the model-independent totals.
     """
     wv = tb.word_vectors(spark, folder)
-    recs = parse_lines(raw_records(tb.messages(spark, folder)), "strip").where(F.col("text").isNotNull())
-    toks = recs.select(*RECORD_KEY, F.posexplode(tx.tokenize("text")).alias("pos", "token"))
+    recs = parse_lines(raw_records(tb.messages(spark, folder)), "strip")
+    toks = explode_tokens_all(recs)
     toks = toks.withColumn("kept", tx.keep_token(F.col("token")))
     words = wv.select("model_id", F.col("word").alias("token")).dropDuplicates(["model_id", "token"])
     per_word = words.groupBy("token").agg(F.collect_set("model_id").alias("models"))
@@ -130,7 +140,7 @@ def token_frequency_by_label(spark: SparkSession, folder: str, model_id: str = D
     """The most frequent matched tokens per label, with their share of that label's matches."""
     model = load_model(tb.word_vectors(spark, folder), model_id)
     recs = parsed_messages(tb.messages(spark, folder))
-    toks = explode_tokens(recs, [*RECORD_KEY, "label"])
+    toks = explode_tokens(recs, [*RECORD_KEY, "label"], usable=F.col("label").isNotNull())
     matched = flag_known(toks, model, salt_cols=[*RECORD_KEY, "pos"]).where(F.col("known"))
     counts = matched.groupBy("label", "token").agg(F.count("*").alias("n"))
     totals = counts.groupBy("label").agg(F.sum("n").alias("_total"))
@@ -145,13 +155,19 @@ def token_frequency_by_label(spark: SparkSession, folder: str, model_id: str = D
 
 
 def text_length_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Per topic and label: records and min/max/mean length in code points and tokens."""
-    recs = parse_lines(raw_records(tb.messages(spark, folder)), "strip").where(F.col("label").isNotNull())
-    sized = recs.select(
-        "topic", "label", F.length("text").alias("chars"), F.size(tx.tokenize("text")).alias("tokens")
-    )
-    return sized.groupBy("topic", "label").agg(
-        F.count("*").alias("records"),
+    """Per topic and label: records and min/max/mean length in code points and tokens.
+
+    Unusable records fall into a null-label group whose conditional counts are
+    zero and which is dropped after the aggregation (a filter on a computed
+    count, so nothing is pushed below it into the decoding).
+    """
+    recs = parse_lines(raw_records(tb.messages(spark, folder)), "strip")
+    ok = F.col("label").isNotNull()
+    chars = F.when(ok, F.length("text"))
+    toks = F.when(ok, F.size(tx.tokenize("text")))
+    sized = recs.select("topic", "label", chars.alias("chars"), toks.alias("tokens"))
+    out = sized.groupBy("topic", "label").agg(
+        F.count("chars").alias("records"),
         F.min("chars").cast("long").alias("min_chars"),
         F.max("chars").cast("long").alias("max_chars"),
         F.avg("chars").alias("mean_chars"),
@@ -159,14 +175,15 @@ def text_length_profile(spark: SparkSession, folder: str) -> DataFrame:
         F.max("tokens").cast("long").alias("max_tokens"),
         F.avg("tokens").alias("mean_tokens"),
     )
+    return out.where(F.col("records") > 0)
 
 
 def label_value_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct raw label field, how many records carry it and whether it is accepted."""
-    recs = parse_lines(raw_records(tb.messages(spark, folder)), "strip").where(F.col("text").isNotNull())
-    fields = recs.select(tx.field("line", 1).alias("label_field"))
-    counts = fields.groupBy("label_field").agg(F.count("*").alias("records"))
-    return counts.select(
+    recs = parse_lines(raw_records(tb.messages(spark, folder)), "strip")
+    fields = recs.select(F.when(F.col("text").isNotNull(), tx.field("line", 1)).alias("label_field"))
+    counts = fields.groupBy("label_field").agg(F.count("label_field").alias("records"))
+    return counts.where(F.col("records") > 0).select(
         "label_field",
         "records",
         tx.binary_label("label_field").isNotNull().alias("accepted"),

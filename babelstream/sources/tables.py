@@ -71,9 +71,22 @@ def record_lines(df: DataFrame, decode: str = "strip") -> DataFrame:
     return df.withColumn("line", line)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer partitions than the cluster has cores.
+
+    A large table arrives in many splits and is returned as it is; a table
+    stored as one or two row groups would otherwise put all per-row work
+    before the first shuffle into one or two tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def lines(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus: ``line_no``, ``value``."""
-    return read_table(spark, folder, "tweet_lines")
+    return spread(read_table(spark, folder, "tweet_lines"))
 
 
 def word_vectors(spark: SparkSession, folder: str) -> DataFrame:
