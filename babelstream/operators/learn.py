@@ -241,10 +241,11 @@ def weights_as_of(spark: SparkSession, examples: DataFrame, commits: DataFrame,
 
     ``commits`` has one row per training tick. The as-of match is computed
     over distinct ticks only (a window over one row per second), then joined
-    to the examples on the exact tick and on the weights' tick. Both small
-    sides are measured first and broadcast only under the limit; above it the
-    examples are salted by their key so one busy second cannot overload a
-    reducer.
+    to the examples on the exact tick (adaptive execution measures that
+    one-row-per-second mapping at runtime and broadcasts it; a busy second
+    on the other side is split by skew-join handling) and on the weights'
+    tick, whose table is counted first and broadcast only under the limit,
+    salted by the example key above it.
     """
     from babelstream.operators.featurize import join_small
 
@@ -259,10 +260,9 @@ def weights_as_of(spark: SparkSession, examples: DataFrame, commits: DataFrame,
     )
     zeros = F.array_repeat(F.lit(0.0), dim)
     wt = commits.select(F.col("tick").alias("weights_tick"), "weights")
-    n_ticks = mapping.count()
     n_commits = commits.count()
     salt = [c for c in ("topic", "kafka_partition", "kafka_offset", "line_no") if c in examples.columns] or ["tick"]
-    with_tick = join_small(examples, mapping, 16 * n_ticks + 64, "tick", salt, "left")
+    with_tick = examples.join(mapping, "tick", "left")
     return join_small(with_tick, wt, (8 * dim + 32) * n_commits + 64, "weights_tick", salt, "left").withColumn(
         "weights", F.coalesce(F.col("weights"), zeros)
     )
