@@ -39,11 +39,8 @@ def load_model(word_vectors: DataFrame, model_id: str, cache: bool = True) -> Ve
     Copies of a (model_id, word) row are dropped. Raises ``ModelNotFound`` if
     the model has no rows.
     """
-    vectors = (
-        word_vectors.where(F.col("model_id") == F.lit(model_id))
-        .select("word", "vector")
-        .dropDuplicates(["word"])
-    )
+    # copies of a (model_id, word) row are identical rows
+    vectors = word_vectors.where(F.col("model_id") == F.lit(model_id)).select("word", "vector").distinct()
     if cache:
         vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
     stats = vectors.agg(
