@@ -101,7 +101,10 @@ def online_score(spark: SparkSession, folder: str, model_id: str = DEFAULT_MODEL
     )
     table = predictions_table or config.work_dir(spark, "predictions")
     scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("tick").parquet(table)
-    return spark.read.parquet(table).select("kafka_partition", "kafka_offset", "tick", "label", "margin", "prediction")
+    published = spark.read.parquet(table)
+    return published.select(
+        "kafka_partition", "kafka_offset", F.col("tick").cast("long"), "label", "margin", "prediction"
+    )
 
 
 def sliding_confusion(spark: SparkSession, folder: str, test_seconds: int = 30,

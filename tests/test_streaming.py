@@ -117,3 +117,22 @@ def test_corpus_text_round_trip(spark, sf001):
     back = read_corpus_text(spark, f"{work}/dataset_{n}")
     want = exported.where(F.col("prefix_rows") == n).select(F.col("position").alias("line_no"), "value")
     assert _rows(back, ["line_no", "value"]) == _rows(want, ["line_no", "value"])
+
+
+def test_online_train_resumes_from_committed_weights(spark, sf0001):
+    from babelstream.plans.runs import _examples_table, train_examples
+
+    model = load_model(tb.word_vectors(spark, sf0001), "600000_100")
+    work = tempfile.mkdtemp(prefix="resume-")
+    ex = _examples_table(spark, sf0001, model, work)
+    full = train_examples(ex, f"{work}/full").orderBy("tick").collect()
+    assert len(full) > 3
+    cut = full[len(full) // 2].tick
+    # a weights table as a crash would leave it: only the first half committed
+    spark.read.parquet(f"{work}/full").where(F.col("tick") <= cut).write.parquet(f"{work}/partial")
+    resumed = train_examples(ex, f"{work}/partial").orderBy("tick").collect()
+    assert [(r.tick, r.rows, r.iterations) for r in resumed] == [(r.tick, r.rows, r.iterations) for r in full]
+    for a, b in zip(resumed, full):
+        assert a.weights == pytest.approx(b.weights, abs=1e-15)
+    again = train_examples(ex, f"{work}/partial").orderBy("tick").collect()
+    assert len(again) == len(full)  # a rerun with everything committed adds nothing
