@@ -47,13 +47,14 @@ def messages(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per (topic, kafka_partition, kafka_offset).
 
-    Copies of a record are identical rows, so de-duplicating whole rows is
-    de-duplicating keys. Rows are hash-partitioned on the record key (which
-    spreads evenly even when one sending account dominates the traffic) and
-    then made distinct by hash aggregation inside each partition; later
-    groupings by the record key reuse that partitioning without a shuffle.
+    Copies of a record are identical, so any survivor is the record. The
+    aggregation is partial on the map side, so even a record redelivered a
+    huge number of times is collapsed before the shuffle, and the shuffle is
+    hash-partitioned on the record key (even when one sending account
+    dominates the traffic); later groupings by the record key reuse that
+    partitioning without another shuffle.
     """
-    return df.repartition(*RECORD_KEY).distinct()
+    return df.dropDuplicates(RECORD_KEY)
 
 
 def record_lines(df: DataFrame, decode: str = "strip") -> DataFrame:
