@@ -136,3 +136,23 @@ def test_online_train_resumes_from_committed_weights(spark, sf0001):
         assert a.weights == pytest.approx(b.weights, abs=1e-15)
     again = train_examples(ex, f"{work}/partial").orderBy("tick").collect()
     assert len(again) == len(full)  # a rerun with everything committed adds nothing
+
+
+def test_stream_dedup_equals_batch_in_any_arrival_order(spark, sf001):
+    from babelstream.streaming.dedup import landed_records, start_dedup
+
+    work = tempfile.mkdtemp(prefix="dedup-")
+    cut = tb.messages(spark, sf001).agg(F.percentile_approx(F.unix_seconds("ts"), 0.5)).first()[0]
+    first, second = _split_by_time(spark, sf001, f"{work}/parts", int(cut))
+    # copies of some early records also arrive with the later half
+    extra = tb.messages(spark, sf001).where(F.unix_seconds("ts") < F.lit(int(cut))).limit(50)
+    extra.coalesce(1).write.parquet(f"{work}/extra")
+    extra_file = [os.path.join(f"{work}/extra", f) for f in os.listdir(f"{work}/extra") if f.endswith(".parquet")][0]
+    src = f"{work}/src"
+    os.makedirs(src)
+    root = f"{work}/out"
+    for i, path in enumerate([second, extra_file, first]):  # newest half first
+        os.link(path, f"{src}/part-{i}.parquet")
+        start_dedup(topic_stream(spark, src, file_glob="*.parquet"), root).awaitTermination()
+    cols = ["topic", "kafka_partition", "kafka_offset", "ts", "payload"]
+    assert _rows(landed_records(spark, root), cols) == _rows(messages.message_dedup(spark, sf001), cols)
