@@ -63,17 +63,18 @@ def pool(joined: DataFrame, keys: list[str], dim: int, pooling: str = "dim") ->
     ``sum`` leaves them as sums. One aggregate per component keeps the whole
     step inside code-generated hash aggregation with map-side combine.
     """
-    sums = [F.sum(F.col("vector")[i]).alias(f"_s{i}") for i in range(dim)]
+    # one SQL expression per component keeps plan construction to one call each
+    sums = [F.expr(f"sum(vector[{i}]) AS _s{i}") for i in range(dim)]
     agg = joined.groupBy(*keys).agg(F.count("*").cast("int").alias("n_known"), *sums)
     if pooling == "dim":
-        div: Column = F.lit(float(dim))
+        div = f"{float(dim)!r}D"
     elif pooling == "known":
-        div = F.col("n_known").cast("double")
+        div = "CAST(n_known AS DOUBLE)"
     elif pooling == "sum":
-        div = F.lit(1.0)
+        div = "1.0D"
     else:
         raise ValueError(f"unknown pooling {pooling!r}")
-    features = F.array(*[(F.col(f"_s{i}") / div) for i in range(dim)])
+    features = F.expr("array(" + ", ".join(f"_s{i} / {div}" for i in range(dim)) + ")")
     return agg.select(*keys, "n_known", features.alias("features"))
 
 

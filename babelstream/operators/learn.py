@@ -195,8 +195,7 @@ def train_distributed(examples: DataFrame, dim: int, *, params: SGDParams = SGDP
     spark = examples.sparkSession
     path = stage_dir or config.work_dir(spark, "train-batches")
     ticks = stage_by_tick(examples, path)
-    feats = F.col("features")
-    aggs = [F.sum(F.col("r") * feats[i]).alias(f"g{i}") for i in range(dim)]
+    aggs = [F.expr(f"sum(r * features[{i}]) AS g{i}") for i in range(dim)]
     w = np.zeros(dim) if start is None else np.asarray(start, dtype=float)
     commits = []
     for tick, rows in ticks:

@@ -69,9 +69,9 @@ def class_centroids(spark: SparkSession, folder: str, model_id: str = DEFAULT_MO
     """Per topic and label: examples, the mean feature vector and its Euclidean length."""
     model = load_model(tb.word_vectors(spark, folder), model_id)
     ex = message_examples(tb.messages(spark, folder), model)
-    means = [F.avg(F.col("features")[i]).alias(f"_m{i}") for i in range(model.dim)]
+    means = [F.expr(f"avg(features[{i}]) AS _m{i}") for i in range(model.dim)]
     agg = ex.groupBy("topic", "label").agg(F.count("*").alias("examples"), *means)
-    centroid = F.array(*[F.col(f"_m{i}") for i in range(model.dim)])
-    norm = F.sqrt(sum((F.col(f"_m{i}") * F.col(f"_m{i}") for i in range(model.dim)), F.lit(0.0)))
+    centroid = F.expr("array(" + ", ".join(f"_m{i}" for i in range(model.dim)) + ")")
+    norm = F.expr("sqrt(" + " + ".join(f"_m{i} * _m{i}" for i in range(model.dim)) + ")")
     return agg.select("topic", "label", "examples", centroid.alias("centroid"), norm.alias("norm"))
 
