@@ -12,7 +12,6 @@ one task than any other.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -162,10 +161,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     single = (
         anchors.where("id IS NOT NULL")
         .groupBy("anchor")
-        .agg(F.count("*").alias("n"), F.max("id").alias("id"), F.max("place").cast("int").alias("place"))
+        # place stands beside the hash: what differs between rows is then in one piece, which compresses better
+        .agg(F.max("place").alias("place"), F.count("*").alias("n"), F.max("id").alias("id"))
         .where("n = 1")
         .groupBy("id")
-        .agg(F.collect_list("place").alias("single"))
+        .agg(F.collect_list(F.col("place").cast("int")).alias("single"))
     )
     around = texts.join(single, "id", "left")
     own = (
