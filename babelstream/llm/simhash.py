@@ -98,7 +98,7 @@ def chain_masks(start: int, segments: int) -> list[int]:
 def near_links(prints: DataFrame, distance: int, segments: int = SEGMENTS, crowd: int = CROWD) -> DataFrame:
     """Links ``a``, ``b`` that connect all fingerprints within ``distance`` bits.
 
-    ``prints`` has distinct ``fingerprint`` values and their ``id``. Pairs are
+    ``prints``, best a stored table, has distinct ``fingerprint`` values and their ``id``. Pairs are
     compared within a key. Where over ``crowd`` fingerprints share a key (near
     copies of one document), each is tied to the smallest id around every value
     one bit away instead: that connects what two bits connect, without pairs.
@@ -107,14 +107,8 @@ def near_links(prints: DataFrame, distance: int, segments: int = SEGMENTS, crowd
         raise ValueError("distance must be below the number of segments")
     equal = max(k for k in range(1, segments + 1) if k * distance < segments)
     chains = [chain_masks(i, segments) for i in range(segments)]
-    keyed = stored(
-        prints.select(
-            "id",
-            "fingerprint",
-            F.inline(F.array(*(F.struct(F.lit(i).alias("start"), F.col("fingerprint").bitwiseAND(F.lit(c[equal - 1])).alias("key")) for i, c in enumerate(chains)))),
-        ),
-        "chains",
-    )
+    keys = [F.struct(F.lit(i).alias("start"), F.col("fingerprint").bitwiseAND(F.lit(c[equal - 1])).alias("key")) for i, c in enumerate(chains)]
+    keyed = prints.select("id", "fingerprint", F.inline(F.array(*keys)))
     crowded = keyed.groupBy("start", "key").count().where(F.col("count") > crowd).select("start", "key")
     sparse = keyed.join(crowded, ["start", "key"], "left_anti") if distance == 2 else keyed
     a, b = sparse.alias("a"), sparse.alias("b")
@@ -154,7 +148,7 @@ def near_groups(
     fingerprint, null if no other row has that one. Other columns are not read.
     """
     prints = stored(with_fingerprint(docs, shingle, id_col, text_col), "fingerprints")
-    first = prints.where("id IS NOT NULL").groupBy("fingerprint").agg(F.min("id").alias("id"))
+    first = stored(prints.where("id IS NOT NULL").groupBy("fingerprint").agg(F.min("id").alias("id")), "distinct")
     roots = connected(near_links(first, distance))
     component = first.join(roots, F.col("id") == F.col("node"), "left").select(
         "fingerprint", F.coalesce("root", "id").alias("component_id")
