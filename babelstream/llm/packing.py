@@ -11,6 +11,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -51,6 +52,12 @@ class Encoder(dict):
         return b"".join([self[part] for part in PARTS.findall(text)])
 
 
+@cache
+def encoder(path: str) -> Encoder:
+    """The encoder of a Python worker, which serves many tasks."""
+    return Encoder(path)
+
+
 def cuts(n: int, length: int) -> list[int]:
     """Where the pieces of ``n`` tokens begin and end: whole pieces of ``length``, a shorter one first."""
     return [0, *range((n - 1) % length + 1, n + 1, length)]
@@ -71,11 +78,11 @@ def pieces(
     last = np.array([end], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
+        encode = encoder(tokenizer).encode
         for batch in batches:
             owner, number, start, size, crc, data = [], array("i"), array("q"), array("q"), array("q"), []
             for i, text in enumerate(batch["text"]):
-                ids = memoryview(encoder.encode(text.as_py()) + last)
+                ids = memoryview(encode(text.as_py()) + last)
                 at = cuts(len(ids) // 4, length)
                 for k, (a, b) in enumerate(zip(at, at[1:], strict=False)):
                     owner.append(i)
