@@ -109,8 +109,10 @@ def near_links(prints: DataFrame, distance: int, segments: int = SEGMENTS, crowd
     chains = [chain_masks(i, segments) for i in range(segments)]
     keys = [F.struct(F.lit(i).alias("start"), F.col("fingerprint").bitwiseAND(F.lit(c[equal - 1])).alias("key")) for i, c in enumerate(chains)]
     keyed = prints.select("id", "fingerprint", F.inline(F.array(*keys)))
-    crowded = keyed.groupBy("start", "key").count().where(F.col("count") > crowd).select("start", "key")
-    sparse = keyed.join(crowded, ["start", "key"], "left_anti") if distance == 2 else keyed
+    # most keys belong to one fingerprint and are dropped here
+    sizes = keyed.groupBy("start", "key").agg(F.count("*").alias("n")).where("n > 1")
+    keyed = stored(keyed.join(sizes, ["start", "key"]), "shared")
+    sparse = keyed.where(F.col("n") <= crowd) if distance == 2 else keyed
     a, b = sparse.alias("a"), sparse.alias("b")
     differing = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
     within = F.lit(False)
@@ -127,7 +129,7 @@ def near_links(prints: DataFrame, distance: int, segments: int = SEGMENTS, crowd
         return links
     around = F.array(F.lit(0).cast("long"), *(F.lit(_signed(1 << i)) for i in range(BITS)))
     near = (
-        keyed.join(crowded, ["start", "key"], "left_semi")
+        keyed.where(F.col("n") > crowd)
         .select("id", "fingerprint")
         .distinct()
         .select("id", F.explode(F.transform(around, lambda bit: F.col("fingerprint").bitwiseXOR(bit))).alias("value"))
