@@ -134,7 +134,8 @@ def label_number(col: Column | str) -> Column:
 
 def finite_label_number(col: Column | str) -> Column:
     t = F.trim(_c(col))
-    return F.when(t.rlike(_DECIMAL_RE), t.try_cast("double"))
+    v = t.try_cast("double")
+    return F.when(t.rlike(_DECIMAL_RE) & (F.abs(v) < float("inf")), v)
 
 
 def binary_label(col: Column | str) -> Column:

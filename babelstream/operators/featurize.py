@@ -18,6 +18,9 @@ from babelstream.functions import text as tx
 from babelstream.sources.tables import RECORD_KEY, distinct_records, record_lines
 from babelstream.sources.vectors import VectorModel
 
+# compares bytes: a string search skips what follows an invalid lead byte
+HAS_COMMA = "contains(payload, X'2C')"
+
 EXAMPLE_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "tick", "label", "n_known", "features"]
 
 
@@ -116,11 +119,11 @@ def raw_records(msgs: DataFrame, need_comma: bool = True) -> DataFrame:
     Cheap byte-level filters run before the de-duplication shuffle: copies of a
     record are identical, so filtering first only reduces the volume. A comma
     byte survives UTF-8 repair and quote deletion unchanged, so testing the raw
-    bytes is exact.
+    bytes is exact, also after bytes that are not valid UTF-8.
     """
     df = msgs.where(F.col("payload").isNotNull())
     if need_comma:
-        df = df.where(F.instr(F.col("payload").cast("string"), ",") > 0)
+        df = df.where(HAS_COMMA)
     return distinct_records(df.select(*RECORD_KEY, "ts", "payload", "msg_key"))
 
 

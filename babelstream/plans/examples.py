@@ -53,9 +53,10 @@ def pooled_vector_mean(spark: SparkSession, folder: str, model_id: str = DEFAULT
 
 def label_balance(spark: SparkSession, folder: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
     """Per topic: examples, Italian (0) and English (1) counts, and the majority-class share."""
-    ex = _examples(spark, folder, model_id)
+    topics = tb.messages(spark, folder).select("topic").distinct()
+    ex = topics.join(_examples(spark, folder, model_id), "topic", "left")
     out = ex.groupBy("topic").agg(
-        F.count("*").alias("examples"),
+        F.count("label").alias("examples"),
         F.count(F.when(F.col("label") == 0.0, 1)).alias("italian"),
         F.count(F.when(F.col("label") == 1.0, 1)).alias("english"),
     )

@@ -16,7 +16,7 @@ T, so runs share work:
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -134,33 +134,42 @@ def _empty_reports(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+REPORT_KEY = ["training_seconds", "test_seconds", "model_folder"]
+
+
+def _model_folder(model_id: Column) -> Column:
+    """A folder name for every model id, the empty one too."""
+    return F.concat(F.lit("model-"), model_id)
+
+
 def store_reports(reports: DataFrame, root: str) -> None:
-    """Store reports partitioned by their two durations, replacing older ones.
+    """Store reports by their two durations and model, replacing older ones of the same run.
 
-    Dynamic partition overwrite replaces exactly the (T, E) folders present in
+    Dynamic partition overwrite replaces exactly the runs present in
     ``reports``; other stored reports stay.
     """
     (
-        reports.write.mode("overwrite")
+        reports.withColumn("model_folder", _model_folder(F.col("model_id")))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("training_seconds", "test_seconds")
+        .partitionBy(*REPORT_KEY)
         .parquet(root)
     )
 
 
 def store_report_texts(reports: DataFrame, root: str) -> None:
-    """The seven-line text form, one folder per (T, E)."""
+    """The seven-line text form, one folder per run."""
     (
-        reports.select("training_seconds", "test_seconds", windows.report_text().alias("value"))
+        reports.select("training_seconds", "test_seconds", _model_folder(F.col("model_id")).alias("model_folder"), windows.report_text().alias("value"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("training_seconds", "test_seconds")
+        .partitionBy(*REPORT_KEY)
         .text(root)
     )
 
 
-def read_report(spark: SparkSession, root: str, training_seconds: int, test_seconds: int) -> DataFrame:
-    """The stored report of one (T, E) pair; the two partition filters prune the scan to its folder."""
-    return spark.read.parquet(root).where(
-        (F.col("training_seconds") == training_seconds) & (F.col("test_seconds") == test_seconds)
-    )
+def read_reports(spark: SparkSession, root: str, runs: list[tuple[int, int, str]]) -> DataFrame:
+    """The stored reports of the given (training seconds, test seconds, model) runs; only their folders are read."""
+    wanted = spark.createDataFrame(runs, "training_seconds int, test_seconds int, model_id string").distinct()
+    wanted = wanted.select("training_seconds", "test_seconds", _model_folder(F.col("model_id")).alias("model_folder"))
+    return spark.read.parquet(root).join(F.broadcast(wanted), REPORT_KEY).drop("model_folder")

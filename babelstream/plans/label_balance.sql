@@ -26,8 +26,8 @@ WITH recs AS (
     FROM dec d LEFT JOIN known k USING (topic, kafka_partition, kafka_offset)
 )
 , ok AS (SELECT * FROM labelled WHERE NOT is_null AND strpos(line, ',') > 0 AND n_known > 0 AND label IN (0.0, 1.0))
-SELECT topic, count(*) AS examples,
+SELECT topic, count(label) AS examples,
        count(*) FILTER (WHERE label = 0.0) AS italian,
        count(*) FILTER (WHERE label = 1.0) AS english,
-       greatest(count(*) FILTER (WHERE label = 0.0), count(*) FILTER (WHERE label = 1.0)) / count(*) AS majority_share
-FROM ok GROUP BY topic
+       greatest(count(*) FILTER (WHERE label = 0.0), count(*) FILTER (WHERE label = 1.0)) / nullif(count(label), 0) AS majority_share
+FROM (SELECT DISTINCT topic FROM topic_messages) LEFT JOIN (SELECT topic, label FROM ok) USING (topic) GROUP BY topic

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from babelstream import config
 from babelstream.functions import text as tx
 from babelstream.operators.quality import record_status
 from babelstream.sources import tables as tb
@@ -171,13 +172,13 @@ def message_quarantine(spark: SparkSession, folder: str, model_id: str = DEFAULT
                        quarantine_path: str | None = None) -> DataFrame:
     """Every record with the first check it fails, in the streaming job's order.
 
-    When ``quarantine_path`` is given the rejected records are written there.
+    The rejected records are also written to ``quarantine_path``, by default a
+    new folder under the checkpoint folder.
     """
     recs = tb.distinct_records(tb.messages(spark, folder).select(*RECORD_KEY, "payload"))
     model = load_model(tb.word_vectors(spark, folder), model_id)
     out = record_status(recs, RECORD_KEY, model)
-    if quarantine_path:
-        out.where(F.col("status") != "ok").write.mode("overwrite").parquet(quarantine_path)
+    out.where(F.col("status") != "ok").write.mode("overwrite").parquet(quarantine_path or config.work_dir(spark, "quarantine"))
     return out
 
 

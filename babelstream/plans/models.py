@@ -16,7 +16,7 @@ from babelstream.sources.vectors import list_models, save_metadata, save_vectors
 
 DEFAULT_DIMS = (5, 10, 100)
 SEED = 42
-LINES_PER_FIT_PARTITION = 1_000_000
+FIT_PARTITIONS = 4
 
 
 def vector_model_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,26 +129,15 @@ def corpus_prefix_export(spark: SparkSession, folder: str, sizes: tuple[int, ...
     return out
 
 
-def fit_partitions(lines: int, cores: int) -> int:
-    """Word2vec partitions for a corpus of ``lines`` lines.
-
-    One partition (a single sequential SGD pass, the usual setting) up to
-    LINES_PER_FIT_PARTITION lines; beyond that one more partition per such
-    block, up to the cluster's cores, so a large corpus does not train in one
-    task.
-    """
-    return max(1, min(cores, -(-lines // LINES_PER_FIT_PARTITION)))
-
-
 def embedding_build(spark: SparkSession, folder: str, pairs: list[tuple[int, int]] | None = None,
-                    seed: int = SEED, out_root: str | None = None, num_partitions: int | None = None) -> DataFrame:
+                    seed: int = SEED, out_root: str | None = None, num_partitions: int = FIT_PARTITIONS) -> DataFrame:
     """Fit skip-gram word2vec models on corpus prefixes and store vectors and metadata.
 
     Each (N, d) fits on the tokens of the first N lines (minimum count 5,
     window 5, step 0.025, one iteration). The returned rows are read back from
-    the stored metadata. ``num_partitions`` sets the fit's parallelism
-    (default: from the prefix size, see :func:`fit_partitions`); Spark ML
-    assembles the vocabulary and its vectors on the driver, so the
+    the stored metadata; a model built before is replaced. ``num_partitions``
+    sets the fit's parallelism and changes the vectors learnt, so its default
+    depends on neither the corpus nor the cluster. Spark ML assembles the vocabulary and its vectors on the driver, so the
     vocabulary-by-d matrix must fit there.
     """
     lines = tb.lines(spark, folder)
@@ -165,16 +154,15 @@ def embedding_build(spark: SparkSession, folder: str, pairs: list[tuple[int, int
         for s, d in pairs:
             if s != size:
                 continue
-            parts = num_partitions or fit_partitions(s, spark.sparkContext.defaultParallelism)
             w2v = Word2Vec(
                 vectorSize=d, minCount=MIN_COUNT, windowSize=5, stepSize=0.025, maxIter=1, seed=seed,
-                numPartitions=parts, inputCol="tokens", outputCol="vec",
+                numPartitions=num_partitions, inputCol="tokens", outputCol="vec",
             )
             model = w2v.fit(sentences)
             vecs = model.getVectors().select(
                 F.lit(f"{s}_{d}").alias("model_id"), "word", vector_to_array("vector", "float32").alias("vector")
             )
-            save_vectors(vecs, root, mode="append")
+            save_vectors(vecs, root)
             stored = spark.read.parquet(f"{root}/vectors").where(F.col("model_id") == f"{s}_{d}")
             meta = stored.agg(F.count("*").alias("num_words")).select(
                 F.lit(f"{s}_{d}").alias("model_id"),
@@ -182,9 +170,10 @@ def embedding_build(spark: SparkSession, folder: str, pairs: list[tuple[int, int
                 F.lit(d).alias("vector_size"),
                 "num_words",
             )
-            save_metadata(meta, root, mode="append")
+            save_metadata(meta, root)
         sentences.unpersist()
-    listed = list_models(spark, root)
+    built = [f"{s}_{d}" for s, d in pairs]
+    listed = list_models(spark, root).where(F.col("model_id").isin(built))
     return listed.select(
         F.col("model_id").cast("string"),
         F.col("corpusRows").cast("long").alias("corpus_rows"),

@@ -17,7 +17,13 @@ from babelstream.operators import learn, windows
 from babelstream.operators.featurize import message_examples, parse_lines, raw_records
 from babelstream.operators.quality import record_status
 from babelstream.operators.replay import Slicing, phase_counts, positioned_lines, publish, replay
-from babelstream.plans.experiments import REPORT_SCHEMA_COLUMNS, run_experiments, store_report_texts, store_reports
+from babelstream.plans.experiments import (
+    REPORT_SCHEMA_COLUMNS,
+    read_reports,
+    run_experiments,
+    store_report_texts,
+    store_reports,
+)
 from babelstream.sources import tables as tb
 from babelstream.sources.tables import DEFAULT_MODEL
 from babelstream.sources.vectors import VectorModel, load_model, models_with_vectors
@@ -220,8 +226,8 @@ def run_evaluation(spark: SparkSession, folder: str, training_seconds: int = 30,
                    model_id: str = DEFAULT_MODEL, report_root: str | None = None) -> DataFrame:
     """Stop tick, confusion matrix before it and accuracy for one run's window counts.
 
-    The report is stored under its two durations (replacing an older one),
-    together with its seven-line text form.
+    The report is stored under its two durations and model (replacing an older
+    one), together with its seven-line text form.
     """
     _check_positive(training_seconds=training_seconds, test_seconds=test_seconds)
     keys = ["training_seconds", "test_seconds"]
@@ -230,11 +236,10 @@ def run_evaluation(spark: SparkSession, folder: str, training_seconds: int = 30,
     runs = spark.createDataFrame([(training_seconds, test_seconds)], "training_seconds int, test_seconds int")
     report = windows.evaluate_runs(runs, win, keys).select(*keys, *windows.REPORT_COLUMNS)
     root = report_root or config.work_dir(spark, "reports")
-    store_reports(report, f"{root}/table")
-    store_report_texts(report, f"{root}/text")
-    return spark.read.parquet(f"{root}/table").where(
-        (F.col("training_seconds") == training_seconds) & (F.col("test_seconds") == test_seconds)
-    ).select(*keys, *windows.REPORT_COLUMNS)
+    store_reports(report.withColumn("model_id", F.lit(model_id)), f"{root}/table")
+    stored = read_reports(spark, f"{root}/table", [(training_seconds, test_seconds, model_id)])
+    store_report_texts(stored, f"{root}/text")
+    return stored.select(*keys, *windows.REPORT_COLUMNS)
 
 
 def confusion_snapshot(spark: SparkSession, folder: str, test_seconds: int = 30,
@@ -272,14 +277,14 @@ def topic_replay(spark: SparkSession, folder: str, training_seconds: int = 30, t
 
 def experiment(spark: SparkSession, folder: str, training_seconds: int = 30, test_seconds: int = 30,
                model_id: str = DEFAULT_MODEL, report_root: str | None = None) -> DataFrame:
-    """One train-then-test run on the corpus; its report is stored under its durations."""
+    """One train-then-test run on the corpus; its report is stored under its durations and model."""
     _check_positive(training_seconds=training_seconds, test_seconds=test_seconds)
     rep = run_experiments(
         spark, tb.lines(spark, folder), tb.word_vectors(spark, folder), [(training_seconds, test_seconds, model_id)]
     )
     root = report_root or config.work_dir(spark, "reports")
     store_reports(rep, f"{root}/table")
-    return spark.read.parquet(f"{root}/table").select(*REPORT_SCHEMA_COLUMNS)
+    return read_reports(spark, f"{root}/table", [(training_seconds, test_seconds, model_id)]).select(*REPORT_SCHEMA_COLUMNS)
 
 
 def experiment_grid(spark: SparkSession, folder: str, model_id: str = DEFAULT_MODEL,
@@ -290,8 +295,8 @@ def experiment_grid(spark: SparkSession, folder: str, model_id: str = DEFAULT_MO
     rep = run_experiments(spark, tb.lines(spark, folder), tb.word_vectors(spark, folder), runs)
     root = report_root or config.work_dir(spark, "reports")
     store_reports(rep, f"{root}/table")
-    store_report_texts(rep, f"{root}/text")
-    stored = spark.read.parquet(f"{root}/table")
+    stored = read_reports(spark, f"{root}/table", runs)
+    store_report_texts(stored, f"{root}/text")
     return stored.select("training_seconds", "test_seconds", *windows.REPORT_COLUMNS)
 
 
@@ -312,8 +317,8 @@ def web_experiment(spark: SparkSession, folder: str, report_root: str | None = N
                    default_model: str = DEFAULT_MODEL) -> DataFrame:
     """Validate form and grid requests, run each distinct valid one once, report per request.
 
-    Each newly computed report replaces the stored report of the same
-    durations (dynamic partition overwrite) before it is returned.
+    Each newly computed report replaces the stored report of the same durations
+    and model, and is returned from the store.
     """
     lo, hi = FORM_RANGE
     req = tb.run_requests(spark, folder)
@@ -341,6 +346,7 @@ def web_experiment(spark: SparkSession, folder: str, report_root: str | None = N
     if runs:
         root = report_root or config.work_dir(spark, "reports")
         store_reports(rep, f"{root}/table")
+        rep = read_reports(spark, f"{root}/table", runs)
     rep = rep.withColumnRenamed("model_id", "model")
     out = checked.join(rep, ["training_seconds", "test_seconds", "model"], "left")
     valid = F.col("valid")

@@ -20,13 +20,18 @@ QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10_000
 
 
+def _marked(value: F.Column | str) -> F.Column:
+    """The value behind a constant: sketches pass over empty strings."""
+    return F.concat(F.lit("="), value)
+
+
 def approx_distinct_keys(spark: SparkSession, folder: str, lg_k: int = KEYS_LG_K) -> DataFrame:
     """Estimated distinct sending accounts per topic and second."""
     recs = tb.distinct_records(
         tb.messages(spark, folder).where(F.col("msg_key").isNotNull()).select(*RECORD_KEY, "ts", "msg_key")
     )
     per_tick = recs.groupBy("topic", tx.tick_of("ts").alias("tick")).agg(
-        F.hll_sketch_agg("msg_key", lg_k).alias("_sk")
+        F.hll_sketch_agg(_marked(F.hex("msg_key")), lg_k).alias("_sk")
     )
     return per_tick.select("topic", "tick", F.hll_sketch_estimate("_sk").cast("long").alias("keys"))
 
@@ -34,10 +39,12 @@ def approx_distinct_keys(spark: SparkSession, folder: str, lg_k: int = KEYS_LG_K
 def approx_vocabulary_size(spark: SparkSession, folder: str, lg_k: int = VOCABULARY_LG_K) -> DataFrame:
     """Estimated distinct kept tokens per topic and over both topics."""
     toks = kept_message_tokens(tb.messages(spark, folder))
-    per_topic = toks.groupBy(F.col("topic").alias("scope")).agg(F.hll_sketch_agg("token", lg_k).alias("_sk"))
+    per_topic = toks.groupBy(F.col("topic").alias("scope")).agg(F.hll_sketch_agg(_marked("token"), lg_k).alias("_sk"))
     both = per_topic.agg(F.hll_union_agg("_sk").alias("_sk")).select(F.lit("all").alias("scope"), "_sk")
-    return per_topic.unionByName(both).select(
-        "scope", F.hll_sketch_estimate("_sk").cast("long").alias("distinct_tokens")
+    scopes = tb.messages(spark, folder).select(F.col("topic").alias("scope")).distinct()
+    scopes = scopes.union(spark.createDataFrame([("all",)], "scope string"))
+    return scopes.join(per_topic.unionByName(both), "scope", "left").select(
+        "scope", F.coalesce(F.hll_sketch_estimate("_sk"), F.lit(0)).cast("long").alias("distinct_tokens")
     )
 
 

@@ -66,18 +66,19 @@ def models_with_vectors(word_vectors: DataFrame) -> DataFrame:
     )
 
 
-def save_vectors(vectors: DataFrame, root: str, mode: str = "overwrite") -> None:
-    """Write vectors as rows of model_id, word, vector, partitioned by model."""
+def save_vectors(vectors: DataFrame, root: str) -> None:
+    """Write vectors as rows of word and vector under their model, replacing the models in ``vectors`` only."""
     (
         vectors.select("model_id", "word", F.col("vector").cast("array<float>").alias("vector"))
-        .write.mode(mode)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("model_id")
         .parquet(f"{root.rstrip('/')}/vectors")
     )
 
 
-def save_metadata(meta: DataFrame, root: str, mode: str = "overwrite") -> None:
-    """Write one JSON metadata row per model: class, version, vectorSize, numWords.
+def save_metadata(meta: DataFrame, root: str) -> None:
+    """Write one JSON metadata row per model, replacing that of the models in ``meta`` only: class, version, vectorSize, numWords.
 
     ``meta`` has model_id, vector_size, num_words and corpus_rows.
     """
@@ -91,7 +92,9 @@ def save_metadata(meta: DataFrame, root: str, mode: str = "overwrite") -> None:
             F.col("corpus_rows").cast("long").alias("corpusRows"),
         )
         .coalesce(1)
-        .write.mode(mode)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("model_id")
         .json(f"{root.rstrip('/')}/metadata")
     )
 

@@ -1,30 +1,25 @@
 """Redelivered topic records removed from a stream, whatever the arrival order.
 
-State holds each record key for ``delay`` of event time behind the newest
-record seen (the watermark), so a copy arriving within that delay of its
-original is recognised even when it arrives first; the file sink's commit log
-makes the output exactly-once across restarts.
+Every batch lands the records that no earlier batch has taken, in a folder of
+its own that is replaced if the batch runs again. A record is never too old.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from babelstream.streaming.source import deduplicated
+from babelstream.streaming.landing import unseen
 
 COLUMNS = ["msg_key", "payload", "topic", "kafka_partition", "kafka_offset", "ts", "ts_type"]
 
 
-def start_dedup(stream: DataFrame, root: str, delay: str = "1 hour", available_now: bool = True):
+def start_dedup(stream: DataFrame, root: str, available_now: bool = True):
     """Start landing distinct records under ``root/records``; returns the StreamingQuery."""
-    writer = (
-        deduplicated(stream, delay)
-        .select(*COLUMNS)
-        .writeStream.format("parquet")
-        .option("path", f"{root}/records")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .outputMode("append")
-    )
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        unseen(batch, batch_id, root).select(*COLUMNS).write.mode("overwrite").parquet(f"{root}/records/batch_id={batch_id}")
+
+    writer = stream.writeStream.foreachBatch(land).option("checkpointLocation", f"{root}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
 

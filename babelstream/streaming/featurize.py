@@ -1,13 +1,12 @@
 """Featurisation as a streaming DataFrame.
 
-Records are de-duplicated with a watermark on ``ts``, parsed with column
-expressions, exploded into tokens, joined to the model's vectors (a
-stream-static join; broadcast under the size limit) and pooled by an
-aggregation grouped by the record key and ``ts``. Because ``ts`` carries the
-watermark, the aggregation's state for a record is dropped once the watermark
-passes it, so state stays bounded by the delay. Run it in ``update`` output
-mode: a record's tokens arrive together, so its row is emitted once, complete,
-in the batch that carries it.
+Records are parsed with column expressions, exploded into tokens, joined to the
+model's vectors (a stream-static join; broadcast under the size limit) and
+pooled by an aggregation grouped by the record key and ``ts``. No record is
+ever too old: copies are recognised by state that keeps every record key, so
+use a state store on disk for long runs. Run it in ``update`` output mode: a
+record's tokens arrive together, so its row is emitted once, complete, in the
+batch that carries it.
 """
 
 from __future__ import annotations
@@ -16,17 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from babelstream.functions import text as tx
-from babelstream.operators.featurize import EXAMPLE_COLUMNS, featurize, parse_lines
+from babelstream.operators.featurize import EXAMPLE_COLUMNS, HAS_COMMA, featurize, parse_lines
 from babelstream.sources.tables import RECORD_KEY
 from babelstream.sources.vectors import VectorModel
-from babelstream.streaming.source import deduplicated
 
 
-def featurize_stream(stream: DataFrame, model: VectorModel, dedup_delay: str = "1 hour") -> DataFrame:
+def featurize_stream(stream: DataFrame, model: VectorModel) -> DataFrame:
     """A streaming DataFrame of labelled examples (EXAMPLE_COLUMNS) from topic records."""
-    recs = deduplicated(stream, dedup_delay).where(
-        F.col("payload").isNotNull() & (F.instr(F.col("payload").cast("string"), ",") > 0)
-    )
+    recs = stream.where(HAS_COMMA).dropDuplicates(RECORD_KEY)
     parsed = parse_lines(recs, "strip").where(F.col("label").isNotNull())
     parsed = parsed.select(*RECORD_KEY, "ts", tx.tick_of("ts").alias("tick"), "text", "label")
     return featurize(parsed, model, [*RECORD_KEY, "ts", "tick", "label"]).select(*EXAMPLE_COLUMNS)

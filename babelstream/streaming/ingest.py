@@ -3,8 +3,8 @@
 Each micro-batch is classified with column expressions only; usable records
 go to ``records`` and the rest to ``quarantine``, each under a folder named
 for the batch and written with overwrite, so a replayed batch replaces its own
-output. Redelivered copies are dropped by stateful de-duplication kept in the
-query's checkpoint, so a restart neither loses nor repeats a record.
+output. Redelivered copies are dropped by comparing record keys with those of
+earlier batches, so neither a restart nor a late arrival loses or repeats one.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from babelstream import config
 from babelstream.operators.quality import ingest_status
-from babelstream.streaming.source import deduplicated, topic_stream
+from babelstream.streaming.landing import unseen
+from babelstream.streaming.source import topic_stream
 
 COLUMNS = ["topic", "kafka_partition", "kafka_offset", "ts", "msg_key", "line", "text", "label", "status"]
 RECORDS_DDL = (
@@ -28,7 +29,7 @@ class IngestBatch:
         self.root = root
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        checked = ingest_status(batch).select(*COLUMNS).persist()
+        checked = ingest_status(unseen(batch, batch_id, self.root)).select(*COLUMNS).persist()
         try:
             ok = checked.where(F.col("status") == "ok")
             ok.write.mode("overwrite").parquet(f"{self.root}/records/batch_id={batch_id}")
@@ -38,10 +39,9 @@ class IngestBatch:
             checked.unpersist()
 
 
-def start_ingest(stream: DataFrame, root: str, available_now: bool = True, dedup_delay: str = "1 hour"):
+def start_ingest(stream: DataFrame, root: str, available_now: bool = True):
     writer = (
-        deduplicated(stream, dedup_delay)
-        .writeStream.foreachBatch(IngestBatch(root))
+        stream.writeStream.foreachBatch(IngestBatch(root))
         .option("checkpointLocation", f"{root}/checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
