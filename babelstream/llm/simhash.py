@@ -28,7 +28,7 @@ SEED = 42
 SEGMENTS = 7
 
 # Keys shared by more fingerprints than this are linked without comparing pairs.
-CROWD = 200
+CROWD = 4000
 
 
 def fingerprints(texts: list[str | None], shingle: int) -> np.ndarray:
