@@ -8,7 +8,7 @@ the rest of the target is filled in key order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from babelstream.llm.documents import WORD, documents
@@ -45,6 +45,11 @@ def source_targets(sizes: DataFrame, weights: list[int], most: float) -> DataFra
     )
 
 
+def _text_key(id_col: str, text_col: str) -> Column:
+    """What tells rows without an id apart: a hash of their text. Null where there is an id."""
+    return F.when(F.col(id_col).isNull(), F.xxhash64(text_col))
+
+
 def plan_mix(
     docs: DataFrame,
     quality: DataFrame | None = None,
@@ -55,17 +60,21 @@ def plan_mix(
     source_col: str = "source",
     seed: int = 7,
 ) -> DataFrame:
-    """How often the mix takes every row: ``id_col``, ``source``, ``size``, ``source_size``, ``target``, ``copies``.
+    """How often the mix takes every row: ``id_col``, ``source``, ``size``, ``source_size``, ``target``, ``copies``, ``text_key``.
 
     ``size`` counts words; a null or empty text has none. ``quality`` has a
     positive ``weight`` per id (1 where null or missing); a higher one tends to
     be taken earlier. The last document that a source takes is the one that leaves it
     nearest to its target. A null source is a source of its own. Rows that
-    share an id draw one key but count one by one. Runs with one ``seed`` agree.
+    share an id draw one key but count one by one; rows without an id draw theirs
+    by ``text_key``, a hash of the text. Runs with one ``seed`` agree.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit(seed)), 11) + 0.5) / 2.0**53
+    text_key = _text_key(id_col, text_col)
+    # a null leaves the hash as it is, so rows with an id draw by that alone
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.col(id_col), text_key, F.lit(seed)), 11) + 0.5) / 2.0**53
     sizes = docs.select(
         F.col(id_col).alias("id"),
+        text_key.alias("text_key"),
         F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         (-F.log(uniform)).alias("key"),
@@ -82,7 +91,7 @@ def plan_mix(
     # has at most GROUP_ROWS rows, times the ratio of the largest to the smallest quality, on average.
     group = F.floor((1 - F.exp(-F.col("key") * F.col("least_weight"))) * F.ceil(F.col("rows") / GROUP_ROWS))
     grouped = sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).select(
-        "id", sizes["source"], "size", "key", "source_size", "target", group.alias("group")
+        "id", "text_key", sizes["source"], "size", "key", "source_size", "target", group.alias("group")
     )
     in_order = Window.partitionBy("source").orderBy("group")
     earlier = (
@@ -90,7 +99,7 @@ def plan_mix(
         .agg(F.sum("size").alias("sum"))
         .select("source", "group", (F.sum("sum").over(in_order) - F.col("sum")).alias("before"))
     )
-    within = Window.partitionBy("source", "group").orderBy("key", "id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("source", "group").orderBy("key", "id", "text_key", "size").rowsBetween(Window.unboundedPreceding, 0)
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-9)).otherwise(0)
     rest = F.col("target") - F.col("epochs") * F.col("source_size")
     g, e = grouped.alias("g"), earlier.alias("e")
@@ -106,19 +115,21 @@ def plan_mix(
             "source_size",
             "target",
             (F.col("epochs") + F.when(F.col("middle") < rest, 1).otherwise(0)).alias("copies"),
+            "text_key",
         )
     )
 
 
-def mix(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id") -> DataFrame:
+def mix(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, each as often as ``plan`` takes it.
 
-    Rows that share an id are each taken as often as the most taken of them;
-    rows without an id are left out.
+    Rows that share an id are each taken as often as the most taken of them, and
+    so are rows without an id that share their text.
     """
-    copies = plan.groupBy(id_col).agg(F.max("copies").alias("copies")).where("copies > 0")
-    repeats = copies.select(id_col, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy"))
-    return docs.join(repeats, id_col).select(docs.columns)
+    copies = plan.groupBy(F.col(id_col).alias("_id"), F.col("text_key").alias("_text_key")).agg(F.max("copies").alias("copies")).where("copies > 0")
+    repeats = copies.select("_id", "_text_key", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy"))
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & _text_key(id_col, text_col).eqNullSafe(F.col("_text_key"))
+    return docs.join(repeats, same).select(docs.columns)
 
 
 def label_weights(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,3 +46,16 @@ def test_mix_meets_targets(spark, monkeypatch):
     assert mix(df, plan).count() == sum(r.copies for r in got)
     assert mix(df, plan).columns == df.columns
     assert plan_mix(df.limit(0)).count() == 0
+
+
+def test_rows_without_an_id_are_taken_as_planned(spark):
+    rows = [(i if i % 3 else None, "ab"[i % 2], f"text number {i} " + "word " * (i % 7)) for i in range(120)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    plan = plan_mix(df)
+    planned = {True: 0, False: 0}
+    for r in plan.collect():
+        planned[r.doc_id is None] += r.copies
+    got = [r.doc_id is None for r in mix(df, plan).collect()]
+    assert planned[True] > 0
+    assert {kind: got.count(kind) for kind in planned} == planned
+    assert len({r.copies for r in plan.where("doc_id IS NULL").collect()}) > 1
