@@ -7,33 +7,30 @@ regularisation or sampling. A batch stops after ``max_iter`` iterations or
 once ``||w_new - w|| < tol * max(||w_new||, 1)`` from the second iteration on.
 Ticks without examples commit nothing.
 
-A training run is sequential by nature: every tick starts from the weights of
-the tick before. Two physical plans compute it:
-
-* **In-task** (the default whenever a run's examples are provably small, i.e.
-  rows x d of its largest run is under ``babelstream.learn.inTaskMaxValues``):
-  ``applyInPandas`` grouped by run, so independent runs (models, experiments)
-  train in parallel, one task each, with no per-iteration job overhead.
-* **Distributed** (beyond that bound): one Spark aggregation per iteration
-  over the tick's cached rows; margin, residual and the ``d`` gradient sums are
-  column expressions, and only ``d`` numbers reach the driver. Batches are
-  staged once in a tick-partitioned table under the checkpoint folder, so each
-  tick scans only its own files and a lost executor never forces the
-  featurisation to be recomputed.
+Examples are first stored in blocks of bounded size, dealt and ordered by their
+keys alone. A gradient is the sum over a tick's blocks, in block order, so
+weights are equal to the last digit however Spark splits the work. The task
+that holds all blocks of a tick goes on with the next tick by itself, one block
+in memory at a time; where a tick has more blocks, their tasks send one partial
+gradient each per iteration.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from babelstream import config
 
@@ -46,18 +43,8 @@ WEIGHTS_SCHEMA = T.StructType(
     ]
 )
 
-IN_TASK_LIMIT_CONF = "babelstream.learn.inTaskMaxValues"
-IN_TASK_LIMIT_DEFAULT = 16_000_000  # doubles, about 128 MB per run
-
-
-@dataclass
-class Commit:
-    """The weights committed after one batch."""
-
-    tick: int
-    rows: int
-    iterations: int
-    weights: list[float]
+# Feature values per block, about 32 MB.
+BLOCK_VALUES = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -67,15 +54,16 @@ class SGDParams:
     tol: float = 1e-3
 
 
-def descend(x: np.ndarray, y: np.ndarray, w: np.ndarray, p: SGDParams) -> tuple[np.ndarray, int]:
-    """The per-batch descent on in-memory arrays; returns (weights, iterations)."""
-    n = len(y)
+def gradient_of(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """The sum of (sigmoid(w . x) - y) * x over one block."""
+    return (1.0 / (1.0 + np.exp(-(x @ w))) - y) @ x
+
+
+def follow(gradient: Callable[[np.ndarray], np.ndarray], rows: int, w: np.ndarray, p: SGDParams) -> tuple[np.ndarray, int]:
+    """Descend over one batch of ``rows`` examples, whose summed gradient ``gradient`` gives; returns (weights, iterations)."""
     iterations = 0
     for t in range(1, p.max_iter + 1):
-        m = x @ w
-        r = 1.0 / (1.0 + np.exp(-m)) - y
-        g = (r @ x) / n
-        w_new = w - (p.step / math.sqrt(t)) * g
+        w_new = w - (p.step / math.sqrt(t)) * (gradient(w) / rows)
         iterations = t
         done = t >= 2 and np.linalg.norm(w_new - w) < p.tol * max(np.linalg.norm(w_new), 1.0)
         w = w_new
@@ -84,136 +72,149 @@ def descend(x: np.ndarray, y: np.ndarray, w: np.ndarray, p: SGDParams) -> tuple[
     return w, iterations
 
 
-def descend_ticks(pdf: pd.DataFrame, w: np.ndarray, p: SGDParams, order: list[str] = ()) -> list[Commit]:
-    """Train over every tick of an in-memory run, in tick order.
+def descend(x: np.ndarray, y: np.ndarray, w: np.ndarray, p: SGDParams) -> tuple[np.ndarray, int]:
+    """The descent over a batch in memory."""
+    return follow(lambda now: gradient_of(x, y, now), len(y), w, p)
+
+
+def example_blocks(examples: DataFrame, run_keys: list[str], order: list[str] = (), part: str | None = None,
+                   block_values: int = BLOCK_VALUES) -> DataFrame:
+    """The examples in stored blocks: run keys, tick, ``part``, ``blocks`` (of the tick), ``block``, ``examples``.
 
-    Rows of a tick are put in ``order`` first, so a retried task (whose input
-    arrives in another order) sums in the same order and commits identical
-    weights.
+    ``order`` names columns that tell the examples of a tick apart; they fix
+    the block of each example and its place there. ``part`` is a column whose
+    values never share a block.
     """
-    out: list[Commit] = []
-    for tick, grp in pdf.sort_values(["tick", *order], kind="stable").groupby("tick", sort=True):
-        x = np.stack(grp["features"].to_numpy()).astype(float)
-        y = grp["label"].to_numpy(dtype=float)
-        w, iters = descend(x, y, w, p)
-        out.append(Commit(int(tick), len(y), iters, w.tolist()))
-    return out
+    second = [*run_keys, "tick"]
+    data = examples.select(*second, (F.col(part) if part else F.lit(0)).cast("int").alias("part"), "label", "features", *(c for c in order if c not in second))
+    sizes = data.groupBy(*second).agg(F.ceil(F.sum(F.size("features")) / block_values).alias("blocks"))
+    names = order or ["label", "features"]
+    dealt = data.join(sizes, second).withColumn("block", F.pmod(F.xxhash64(*names), "blocks"))
+    row = F.struct(*(F.col(c).alias(f"_{i}") for i, c in enumerate(order)), "label", "features")
+    path = config.work_dir(examples.sparkSession, "blocks")
+    blocks = dealt.groupBy(*second, "part", "blocks", "block").agg(F.array_sort(F.collect_list(row)).alias("examples"))
+    # by tick, so that training on one reads no other
+    blocks.write.partitionBy("tick").parquet(path)
+    return examples.sparkSession.read.schema(blocks.schema).parquet(path)
+
+
+def _arrays(examples: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
+    """Features and labels of one block."""
+    y = examples.values.field("label").to_numpy(zero_copy_only=False)
+    return examples.values.field("features").flatten().to_numpy(zero_copy_only=False).reshape(len(y), -1), y
+
+
+def _advance(second: list[tuple[int, np.ndarray, np.ndarray]], w: np.ndarray | None, without: int | None, p: SGDParams):
+    """Weights, rows and iterations after one tick, whose blocks come as (part, features, labels)."""
+    used = [(x, y) for part, x, y in second if part != without]
+    if not used:
+        return None
+    w = np.zeros(used[0][0].shape[1]) if w is None else w
+    rows = sum(len(y) for _, y in used)
+    w, iterations = follow(lambda now: reduce(np.add, [gradient_of(x, y, now) for x, y in used]), rows, w, p)
+    return w, rows, iterations
+
+
+def _in_order(blocks: DataFrame, run_keys: list[str], schema: T.StructType, p: SGDParams, start: dict, parts: int) -> DataFrame:
+    """Train over ticks of one block (per part) each: one task per run goes through them in order."""
+    keys, arrow = list(run_keys), to_arrow_schema(schema)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                yield tuple(batch[k][i].as_py() for k in keys), batch["tick"][i].as_py(), batch["part"][i].as_py(), batch["examples"][i]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, of_run in groupby(rows(batches), key=lambda r: r[0]):
+            states = {i: start.get((*key, i)) for i in (range(parts) if parts else [None])}
+            for tick, of_tick in groupby(of_run, key=lambda r: r[1]):
+                second, out = [(part, *_arrays(block)) for _, _, part, block in of_tick], []
+                for without, w in states.items():
+                    found = _advance(second, w, without, p)
+                    if found:
+                        states[without] = found[0]
+                        out.append((*key, *([without] if parts else []), tick, found[1], found[2], found[0].tolist()))
+                yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], f.type) for i, f in enumerate(arrow)], schema=arrow)
+
+    ordered = blocks.repartition(*keys).sortWithinPartitions(*keys, "tick", "part") if keys else blocks.coalesce(1).sortWithinPartitions("tick", "part")
+    return ordered.select(*keys, "tick", "part", "examples").mapInArrow(run, schema)
+
+
+def _together(blocks: DataFrame, w: np.ndarray | None, p: SGDParams) -> tuple[np.ndarray, int, int]:
+    """Weights, rows and iterations after one tick whose blocks lie in many tasks; every iteration adds up their gradients."""
+    held = blocks.select("part", "block", "examples").persist(StorageLevel.MEMORY_AND_DISK)
+    size = held.agg(F.sum(F.size("examples")).alias("rows"), F.max(F.size(F.col("examples")[0]["features"])).alias("dim")).first()
+
+    def gradient(now: np.ndarray) -> np.ndarray:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = [gradient_of(*_arrays(block), now).tolist() for block in batch["examples"]]
+                yield pa.RecordBatch.from_arrays([batch["part"], batch["block"], pa.array(found, pa.list_(pa.float64()))], ["part", "block", "gradient"])
+
+        # as many numbers per block as a vector has
+        rows = held.mapInArrow(run, "part int, block long, gradient array<double>").collect()
+        return reduce(np.add, [np.array(r["gradient"]) for r in sorted(rows, key=lambda r: (r["part"], r["block"]))])
 
+    try:
+        w, iterations = follow(gradient, size["rows"], np.zeros(size["dim"]) if w is None else w, p)
+    finally:
+        held.unpersist()
+    return w, size["rows"], iterations
 
-def _in_task_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(IN_TASK_LIMIT_CONF, str(IN_TASK_LIMIT_DEFAULT)))
+
+def train_blocks(blocks: DataFrame, run_keys: list[str], params: SGDParams = SGDParams(), start: dict | None = None, parts: int = 0, small: bool = False) -> DataFrame:
+    """Train on stored blocks (see :func:`example_blocks`); arguments and result as in :func:`train_runs`.
+
+    ``small`` says that every tick is known to have one block.
+    """
+    spark = blocks.sparkSession
+    config.ship_package(spark)
+    keys = [blocks.schema[k] for k in run_keys] + [T.StructField("without", T.IntegerType())] * bool(parts)
+    schema = T.StructType(keys + list(WEIGHTS_SCHEMA.fields))
+    start = {(*k, None) if not parts else k: np.asarray(w, float) for k, w in (start or {}).items()}
+    # one row per tick that is too large for one task
+    large = [] if small else blocks.where("blocks > 1").select(*run_keys, "tick").distinct().collect()
+    if not large:
+        return _in_order(blocks, run_keys, schema, params, start, parts)
+    done = []
+    for run in blocks.select(*run_keys).distinct().collect() if run_keys else [()]:
+        mine = blocks
+        for k, v in zip(run_keys, run, strict=True):
+            mine = mine.where(F.col(k).eqNullSafe(F.lit(v)))
+        after = F.lit(True)
+        for tick in [*sorted(r["tick"] for r in large if tuple(r)[:-1] == tuple(run)), None]:
+            before = F.col("tick") < tick if tick is not None else F.lit(True)
+            for r in _in_order(mine.where(after & before), run_keys, schema, params, start, parts).orderBy("tick").collect():
+                done.append(tuple(r))
+                start[(*run, r["without"] if parts else None)] = np.array(r["weights"])
+            if tick is None:
+                break
+            for without in range(parts) if parts else [None]:
+                used = mine.where((F.col("tick") == tick) & (F.col("part") != without if parts else F.lit(True)))
+                if used.isEmpty():
+                    continue
+                w, rows, iterations = _together(used, start.get((*run, without)), params)
+                start[(*run, without)] = w
+                done.append((*run, *([without] if parts else []), tick, rows, iterations, w.tolist()))
+            after = F.col("tick") > tick
+    return spark.createDataFrame(done, schema)
 
 
 def train_runs(examples: DataFrame, run_keys: list[str], params: SGDParams = SGDParams(),
-               start: dict | None = None, order: list[str] = ()) -> DataFrame:
+               start: dict | None = None, order: list[str] = (), part: str | None = None, parts: int = 0) -> DataFrame:
     """Train one independent online run per value of ``run_keys``.
 
     ``examples`` has the run keys, tick, label and features (whose length is
     the run's dimension). Every run starts from zeros unless ``start`` maps a
-    run-key tuple to starting weights; ``order`` names columns that fix the
-    row order inside a tick. Returns run keys, tick, rows, iterations,
+    run-key tuple to starting weights; ``order`` names columns that tell the
+    examples of a tick apart. Returns run keys, tick, rows, iterations,
     weights: one row per tick with examples.
-    """
-    spark = examples.sparkSession
-    order = list(order)
-    data = examples.select(*run_keys, "tick", "label", "features", *order)
-    sizes = data.groupBy(*run_keys).agg(
-        F.sum(F.size("features")).alias("values"), F.max(F.size("features")).alias("dim")
-    ).collect()  # one row per run
-    if not sizes:
-        return spark.createDataFrame([], _runs_schema(examples, run_keys))
-    start = start or {}
-    biggest = max(int(r["values"]) for r in sizes)
-    if biggest <= _in_task_limit(spark):
-        config.ship_package(spark)
-        dims = {tuple(r[k] for k in run_keys): int(r["dim"]) for r in sizes}
-        key_names = list(run_keys)
-
-        def run(pdf: pd.DataFrame) -> pd.DataFrame:
-            key = tuple(pdf[k].iloc[0] for k in key_names)
-            w0 = np.asarray(start.get(key, np.zeros(dims[key])), dtype=float)
-            commits = descend_ticks(pdf, w0, params, order)
-            rows = {k: [v] * len(commits) for k, v in zip(key_names, key)}
-            rows.update(
-                tick=[c.tick for c in commits],
-                rows=[c.rows for c in commits],
-                iterations=[c.iterations for c in commits],
-                weights=[c.weights for c in commits],
-            )
-            return pd.DataFrame(rows)
-
-        return data.groupBy(*run_keys).applyInPandas(run, _runs_schema(examples, run_keys))
-    frames = []
-    for r in sizes:
-        key = tuple(r[k] for k in run_keys)
-        cond = F.lit(True)
-        for k, v in zip(run_keys, key):
-            cond = cond & (F.col(k) == F.lit(v))
-        commits = train_distributed(data.where(cond), int(r["dim"]), params=params, start=start.get(key))
-        frames.append(
-            commits_frame(spark, commits).select(*[F.lit(v).alias(k) for k, v in zip(run_keys, key)], "*")
-        )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def _runs_schema(examples: DataFrame, run_keys: list[str]) -> T.StructType:
-    fields = [examples.schema[k] for k in run_keys]
-    return T.StructType(fields + list(WEIGHTS_SCHEMA.fields))
-
-
-def gradient_sum(batch: DataFrame, w: np.ndarray, aggs: list[Column]) -> np.ndarray:
-    """Sum over the batch of (sigmoid(w . x) - y) * x, as one aggregation job.
-
-    The weights enter as one array literal, which generated code holds as a
-    reference object, so every iteration reuses the same compiled code.
-    """
-    feats = F.col("features")
-    wl = F.expr("array(" + ",".join(repr(float(x)) + "D" for x in w) + ")")
-    resid = (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin_of(feats, wl))) - F.col("label")).alias("r")
-    sums = batch.select(resid, feats).agg(*aggs).first()
-    return np.array([float(v) if v is not None else 0.0 for v in sums])
 
-
-def stage_by_tick(examples: DataFrame, path: str) -> list[tuple[int, int]]:
-    """Write (tick, label, features) partitioned by tick; return [(tick, rows)] in order.
-
-    The per-tick counts are one row per tick (bounded by the run's seconds).
+    With ``part``, a column of numbers from 0 to ``parts`` - 1, each run is
+    trained once without each of them, all over the same stored examples; the
+    column ``without`` says which one was left out.
     """
-    staged = examples.select("tick", "label", "features")
-    staged.write.mode("overwrite").partitionBy("tick").parquet(path)
-    spark = examples.sparkSession
-    counts = spark.read.parquet(path).groupBy("tick").count().orderBy("tick").collect()
-    return [(int(r["tick"]), int(r["count"])) for r in counts]
-
-
-def train_distributed(examples: DataFrame, dim: int, *, params: SGDParams = SGDParams(),
-                      start: np.ndarray | None = None, stage_dir: str | None = None) -> list[Commit]:
-    """One run whose batches are too large for one task: a job per iteration."""
-    spark = examples.sparkSession
-    path = stage_dir or config.work_dir(spark, "train-batches")
-    ticks = stage_by_tick(examples, path)
-    aggs = [F.expr(f"sum(r * features[{i}]) AS g{i}") for i in range(dim)]
-    w = np.zeros(dim) if start is None else np.asarray(start, dtype=float)
-    commits = []
-    for tick, rows in ticks:
-        batch = spark.read.parquet(f"{path}/tick={tick}").persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            iterations = 0
-            for t in range(1, params.max_iter + 1):
-                g = gradient_sum(batch, w, aggs) / rows
-                w_new = w - (params.step / math.sqrt(t)) * g
-                iterations = t
-                done = t >= 2 and np.linalg.norm(w_new - w) < params.tol * max(np.linalg.norm(w_new), 1.0)
-                w = w_new
-                if done:
-                    break
-        finally:
-            batch.unpersist()
-        commits.append(Commit(tick, rows, iterations, [float(x) for x in w]))
-    return commits
+    return train_blocks(example_blocks(examples, run_keys, order, part), run_keys, params, start, parts)
 
 
 def read_committed(spark: SparkSession, weights_table: str) -> DataFrame | None:
@@ -224,12 +225,6 @@ def read_committed(spark: SparkSession, weights_table: str) -> DataFrame | None:
         return None
 
 
-def commits_frame(spark: SparkSession, commits: list[Commit]) -> DataFrame:
-    """The commits as a DataFrame: tick, rows, iterations, weights."""
-    data = [(c.tick, c.rows, c.iterations, [float(x) for x in c.weights]) for c in commits]
-    return spark.createDataFrame(data, WEIGHTS_SCHEMA)
-
-
 def margin_of(features: Column, weights: Column) -> Column:
     """sum_i weights[i] * features[i] for two array columns."""
     return F.aggregate(F.zip_with(features, weights, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
@@ -239,32 +234,27 @@ def weights_as_of(spark: SparkSession, examples: DataFrame, commits: DataFrame,
     """Attach to each example the weights of the greatest committed tick below its tick.
 
     ``commits`` has one row per training tick. The as-of match is computed
-    over distinct ticks only (a window over one row per second), then joined
-    to the examples on the exact tick (adaptive execution measures that
-    one-row-per-second mapping at runtime and broadcasts it; a busy second
-    on the other side is split by skew-join handling) and on the weights'
-    tick, whose table is counted first and broadcast only under the limit,
-    salted by the example key above it.
+    over distinct ticks only (a window over one row per second), which then
+    carry their weights; that table is counted and broadcast only under the
+    limit, salted by the example key above it.
     """
     from babelstream.operators.featurize import join_small
 
     ex_ticks = examples.select("tick").distinct().withColumn("is_commit", F.lit(0))
     cm_ticks = commits.select("tick").withColumn("is_commit", F.lit(1))
     w = Window.orderBy("tick", "is_commit").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    mapping = (
+    seconds = (
         ex_ticks.unionByName(cm_ticks)
         .withColumn("weights_tick", F.max(F.when(F.col("is_commit") == 1, F.col("tick"))).over(w))
         .where(F.col("is_commit") == 0)
         .select("tick", "weights_tick")
+        .join(commits.select(F.col("tick").alias("weights_tick"), "weights"), "weights_tick")
+        .select("tick", "weights")
     )
     zeros = F.array_repeat(F.lit(0.0), dim)
-    wt = commits.select(F.col("tick").alias("weights_tick"), "weights")
-    n_commits = commits.count()
     salt = [c for c in ("topic", "kafka_partition", "kafka_offset", "line_no") if c in examples.columns] or ["tick"]
-    with_tick = examples.join(mapping, "tick", "left")
-    return join_small(with_tick, wt, (8 * dim + 32) * n_commits + 64, "weights_tick", salt, "left").withColumn(
-        "weights", F.coalesce(F.col("weights"), zeros)
-    )
+    size = (8 * dim + 32) * ex_ticks.count() + 64
+    return join_small(examples, seconds, size, "tick", salt, "left").withColumn("weights", F.coalesce(F.col("weights"), zeros))
 
 
 def predict(df: DataFrame) -> DataFrame:

@@ -81,8 +81,8 @@ def learning_curve(spark: SparkSession, folder: str, training_seconds: int = 30,
     line_examples(sent, model).write.parquet(path)
     examples = spark.read.parquet(path)
 
-    train = examples.where(F.col("tick") < training_seconds).withColumn("_run", F.lit(0))
-    commits = sorted(learn.train_runs(train, ["_run"], order=["line_no"]).collect(), key=lambda r: r["tick"])  # one row per second
+    train = examples.where(F.col("tick") < training_seconds)
+    commits = sorted(learn.train_runs(train, [], order=["line_no"]).collect(), key=lambda r: r["tick"])  # one row per second
     steps = []
     for k in range(training_seconds + 1):
         done = [c for c in commits if c["tick"] < k]

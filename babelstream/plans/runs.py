@@ -31,6 +31,8 @@ from babelstream.sources.vectors import VectorModel, load_model, models_with_vec
 GRID_TRAINING = (5, 15, 20, 30)
 GRID_TEST = (2, 5, 10, 15, 20, 30)
 FORM_RANGE = (2, 30)
+# What tells the examples of one topic apart.
+MESSAGE_ORDER = ["kafka_partition", "kafka_offset"]
 # Buckets of matched-token counts: label, lowest and highest count (None: no upper end).
 LENGTH_BUCKETS = [("1", 1, 1), ("2-3", 2, 3), ("4-7", 4, 7), ("8-15", 8, 15), ("16+", 16, None)]
 
@@ -48,25 +50,29 @@ def _examples_table(spark: SparkSession, folder: str, model: VectorModel, work:
 
 
 def train_examples(examples: DataFrame, weights_table: str, max_iter: int = 50) -> DataFrame:
-    """Train on the training topic, one batch per tick, committing to ``weights_table``.
+    """Train on the training topic, one batch per tick, and commit each tick to ``weights_table`` before the next.
 
-    A rerun resumes after the newest committed tick from its weights, so
-    replayed batches are neither retrained nor committed twice.
+    A rerun resumes after the newest committed tick from its weights, so a job
+    that ends midway keeps its finished ticks, and none is trained or committed
+    twice.
     """
     spark = examples.sparkSession
     committed = learn.read_committed(spark, weights_table)
-    train = examples.where(F.col("topic") == "training").withColumn("_run", F.lit(0))
-    start = None
-    if committed is not None:
-        last = committed.orderBy(F.desc("tick")).limit(1).collect()
-        if last:
-            train = train.where(F.col("tick") > last[0]["tick"])
-            start = {(0,): last[0]["weights"]}
-    new = learn.train_runs(
-        train, ["_run"], learn.SGDParams(max_iter=max_iter), start=start, order=["kafka_partition", "kafka_offset"]
-    )
-    new.drop("_run").write.mode("append").parquet(weights_table)
-    return spark.read.parquet(weights_table)
+    train, start = examples.where(F.col("topic") == "training"), {}
+    last = committed.orderBy(F.desc("tick")).limit(1).collect() if committed is not None else []
+    if last:
+        train = train.where(F.col("tick") > last[0]["tick"])
+        start = {(): last[0]["weights"]}
+    blocks = learn.example_blocks(train, [], MESSAGE_ORDER)
+    ticks = sorted(blocks.select("tick", "blocks").distinct().collect())  # one row per second
+    for tick, n in ticks:
+        now = blocks.where(F.col("tick") == tick)
+        commit = learn.train_blocks(now, [], learn.SGDParams(max_iter=max_iter), start, small=n == 1).toArrow()  # one row
+        spark.createDataFrame(commit, learn.WEIGHTS_SCHEMA).coalesce(1).write.mode("append").parquet(weights_table)
+        start = {(): commit["weights"][0].as_py()}
+    if not ticks and committed is None:
+        spark.createDataFrame([], learn.WEIGHTS_SCHEMA).write.mode("append").parquet(weights_table)
+    return spark.read.schema(learn.WEIGHTS_SCHEMA).parquet(weights_table)
 
 
 def score_examples(examples: DataFrame, commits: DataFrame, dim: int) -> DataFrame:
@@ -81,8 +87,8 @@ def _scored(spark: SparkSession, folder: str, model_id: str) -> DataFrame:
     work = config.work_dir(spark, "online")
     ex = _examples_table(spark, folder, model, work)
     model.vectors.unpersist()
-    commits = train_examples(ex, f"{work}/weights")
-    return score_examples(ex, commits, model.dim)
+    learn.train_runs(ex.where(F.col("topic") == "training"), [], order=MESSAGE_ORDER).write.parquet(f"{work}/weights")
+    return score_examples(ex, spark.read.parquet(f"{work}/weights"), model.dim)
 
 
 def online_train(spark: SparkSession, folder: str, model_id: str = DEFAULT_MODEL,

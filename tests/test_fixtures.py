@@ -146,18 +146,37 @@ def test_learner_matches_known_weights(spark):
         assert w == pytest.approx([expected, -expected], abs=1e-12)
 
 
-def test_learner_in_task_and_distributed_agree(spark):
+def _random_examples(spark):
     rng = np.random.default_rng(7)
-    rows = [(int(t), float(rng.integers(0, 2)), rng.normal(size=3).tolist()) for t in range(4) for _ in range(20)]
-    ex = spark.createDataFrame(rows, "tick long, label double, features array<double>")
-    in_task = learn.train_runs(ex.withColumn("run", F.lit(0)), ["run"]).orderBy("tick").collect()
-    dist = learn.train_distributed(ex, 3)
-    assert [r.tick for r in in_task] == [c.tick for c in dist]
-    for a, b in zip(in_task, dist):
-        assert a.iterations == b.iterations
+    rows = [(r, t, i, i % 3, float(rng.integers(0, 2)), rng.normal(size=3).tolist()) for r in "ab" for t in range(4) for i in range(20 * (t + 1))]
+    return spark.createDataFrame(rows, "run string, tick long, id int, fold int, label double, features array<double>")
+
+
+def test_weights_do_not_depend_on_partitions(spark):
+    ex = _random_examples(spark)
+    # a block holds 40 examples, so some ticks fill several
+    blocks = [learn.example_blocks(ex.repartition(n), ["run"], ["id"], block_values=120) for n in (1, 7)]
+    assert blocks[0].where("blocks > 1").count() > 2
+    one, many = (sorted(learn.train_blocks(b.repartition(n), ["run"]).collect()) for b, n in zip(blocks, (5, 2)))
+    assert one == many and len(one) == 8
+    # one block per tick gives the same but for rounding
+    whole = sorted(learn.train_runs(ex, ["run"], order=["id"]).collect())
+    assert [r[:4] for r in whole] == [r[:4] for r in one]
+    for a, b in zip(whole, one):
         assert a.weights == pytest.approx(b.weights, abs=1e-12)
 
 
+@pytest.mark.parametrize("block_values", [120, 1 << 22])
+def test_training_without_each_part(spark, block_values):
+    ex = _random_examples(spark).where("run = 'a'")
+    blocks = learn.example_blocks(ex, [], ["id"], "fold", block_values)
+    got = {(r.without, r.tick): r for r in learn.train_blocks(blocks, [], parts=3).collect()}
+    for fold in range(3):
+        for r in learn.train_runs(ex.where(F.col("fold") != fold), [], order=["id"]).collect():
+            assert got[fold, r.tick].rows == r.rows and got[fold, r.tick].weights == pytest.approx(r.weights, abs=1e-12)
+    assert len(got) == 12
+
+
 def test_untrained_model_predicts_zero(spark):
     ex = spark.createDataFrame([(5, 1.0, [0.3, 0.1])], "tick long, label double, features array<double>")
     none = spark.createDataFrame([], "tick long, weights array<double>")
