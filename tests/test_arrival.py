@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from babelstream.operators.quality import ingest_status
-from babelstream.plans import messages, models, runs
+from babelstream.plans import examples, messages, models, runs
 from babelstream.plans.experiments import read_reports
 from babelstream.sources import tables as tb
 from babelstream.sources.vectors import load_model
-from babelstream.streaming import classify, ingest, watermarks
+from babelstream.streaming import classify, features, ingest, watermarks
 from babelstream.streaming.source import topic_stream
 
 KEY = ["topic", "kafka_partition", "kafka_offset"]
@@ -50,17 +50,29 @@ def test_classifier_ignores_where_batches_are_cut(spark, sf0001):
     parts = [msgs.where(F.col("kafka_offset") % 3 == i) for i in (2, 0, 1)]
     out = arrivals(parts, lambda stream, root: classify.run_classifier(spark, stream, model, root))
     cells = ["tick", "label", "prediction", "n"]
-    assert rows(classify.final_counts(spark, out, 30), cells) == rows(runs.sliding_confusion(spark, sf0001), cells)
-    got = {r.tick: r for r in classify.in_force(spark, f"{out}/weights", classify.WEIGHTS_DDL).collect()}
+    assert rows(classify.final_counts(spark, out), cells) == rows(runs.sliding_confusion(spark, sf0001), cells)
+    got = {r.tick: r for r in classify.read_table(spark, out, "weights").collect()}
     want = runs.online_train(spark, sf0001).collect()
     assert len(got) == len(want)
     for w in want:
         assert got[w.tick].weights == pytest.approx(w.weights, abs=1e-12)
-    scored = classify.in_force(spark, f"{out}/predictions", "kafka_partition int, kafka_offset long, tick long, prediction int")
+    scored = classify.read_table(spark, out, "predictions")
     key = ["kafka_partition", "kafka_offset", "prediction"]
     assert rows(scored, key) == rows(runs.online_score(spark, sf0001), key)
 
 
+def test_features_ignore_where_batches_are_cut(spark, sf0001):
+    msgs = tb.messages(spark, sf0001)
+    model = load_model(tb.word_vectors(spark, sf0001), "600000_100")
+    # copies of records of the first two parts come again with the last
+    parts = [msgs.where("kafka_offset % 3 = 2"), msgs.where("kafka_offset % 3 = 0"), msgs.where("kafka_offset % 3 = 1 OR kafka_offset % 5 = 0")]
+    out = arrivals(parts, lambda stream, root: features.start_features(stream, model, root))
+    columns = [*KEY, "tick", "label", "n_known"]
+    got, want = features.stored_features(spark, out), examples.stream_featurize(spark, sf0001)
+    assert got.columns == want.columns and rows(got, columns) == rows(want, columns)
+    assert rows(got.join(want, KEY).where(got.features != want.features), []) == []
+
+
 def test_passed_windows_are_complete(spark, sf001):
     cells = ["tick", "label", "prediction", "n"]
     done = rows(watermarks.finalized_window_counts(spark, sf001, delay_seconds=10), cells)

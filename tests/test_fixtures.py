@@ -146,6 +146,9 @@ def test_learner_matches_known_weights(spark):
         assert w == pytest.approx([expected, -expected], abs=1e-12)
 
 
+FEW = learn.SGDParams(max_iter=4)
+
+
 def _random_examples(spark):
     rng = np.random.default_rng(7)
     rows = [(r, t, i, i % 3, float(rng.integers(0, 2)), rng.normal(size=3).tolist()) for r in "ab" for t in range(4) for i in range(20 * (t + 1))]
@@ -157,10 +160,10 @@ def test_weights_do_not_depend_on_partitions(spark):
     # a block holds 40 examples, so some ticks fill several
     blocks = [learn.example_blocks(ex.repartition(n), ["run"], ["id"], block_values=120) for n in (1, 7)]
     assert blocks[0].where("blocks > 1").count() > 2
-    one, many = (sorted(learn.train_blocks(b.repartition(n), ["run"]).collect()) for b, n in zip(blocks, (5, 2)))
+    one, many = (sorted(learn.train_blocks(b.repartition(n), ["run"], FEW).collect()) for b, n in zip(blocks, (5, 2)))
     assert one == many and len(one) == 8
     # one block per tick gives the same but for rounding
-    whole = sorted(learn.train_runs(ex, ["run"], order=["id"]).collect())
+    whole = sorted(learn.train_runs(ex, ["run"], FEW, order=["id"]).collect())
     assert [r[:4] for r in whole] == [r[:4] for r in one]
     for a, b in zip(whole, one):
         assert a.weights == pytest.approx(b.weights, abs=1e-12)
@@ -170,9 +173,9 @@ def test_weights_do_not_depend_on_partitions(spark):
 def test_training_without_each_part(spark, block_values):
     ex = _random_examples(spark).where("run = 'a'")
     blocks = learn.example_blocks(ex, [], ["id"], "fold", block_values)
-    got = {(r.without, r.tick): r for r in learn.train_blocks(blocks, [], parts=3).collect()}
+    got = {(r.without, r.tick): r for r in learn.train_blocks(blocks, [], FEW, parts=3).collect()}
     for fold in range(3):
-        for r in learn.train_runs(ex.where(F.col("fold") != fold), [], order=["id"]).collect():
+        for r in learn.train_runs(ex.where(F.col("fold") != fold), [], FEW, order=["id"]).collect():
             assert got[fold, r.tick].rows == r.rows and got[fold, r.tick].weights == pytest.approx(r.weights, abs=1e-12)
     assert len(got) == 12
 

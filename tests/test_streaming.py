@@ -8,11 +8,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from babelstream.operators.featurize import message_examples
 from babelstream.operators.quality import ingest_status
 from babelstream.plans import messages, runs
 from babelstream.sources import tables as tb
 from babelstream.sources.vectors import load_model
-from babelstream.streaming import classify, ingest
+from babelstream.streaming import classify, features, ingest
 from babelstream.streaming.source import topic_stream
 
 
@@ -53,7 +54,7 @@ def test_stream_classify_restart(spark, sf001):
     classify.run_classifier(spark, stream(), model, root).awaitTermination()
     os.link(second, f"{src}/part-b.parquet")
     classify.run_classifier(spark, stream(), model, root).awaitTermination()
-    restarted = classify.final_counts(spark, root, 30)
+    restarted = classify.final_counts(spark, root)
     one_shot = runs.sliding_confusion(spark, sf001)
     assert _rows(restarted, WIN) == _rows(one_shot, WIN)
     weights = spark.read.parquet(f"{root}/weights").select("tick", "rows", "iterations").collect()
@@ -83,23 +84,10 @@ def test_stream_rejects_model_without_vectors(spark, sf001):
         classify.stream_classify(spark, sf001, model_id="600000_200")
 
 
-def test_streaming_featurize_equals_batch(spark, sf001):
-    from babelstream.operators.featurize import message_examples
-    from babelstream.streaming.featurize import featurize_stream
-
+def test_live_features_equal_batch(spark, sf001):
     model = load_model(tb.word_vectors(spark, sf001), "600000_100")
-    work = tempfile.mkdtemp(prefix="featurize-")
-    query = (
-        featurize_stream(topic_stream(spark, sf001), model)
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: df.write.mode("append").parquet(f"{work}/out"))
-        .option("checkpointLocation", f"{work}/ckpt")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
     cols = ["topic", "kafka_partition", "kafka_offset", "tick", "label", "n_known"]
-    streamed = spark.read.parquet(f"{work}/out")
+    streamed = features.live_features(spark, sf001)
     batch = message_examples(tb.messages(spark, sf001), model)
     assert _rows(streamed, cols) == _rows(batch, cols)
     got = {(r.topic, r.kafka_partition, r.kafka_offset): r.features for r in streamed.collect()}
