@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from babelstream.functions.text import tick_of
+
 CELLS = {"true_it": (0.0, 0), "false_it": (0.0, 1), "false_en": (1.0, 0), "true_en": (1.0, 1)}
 REPORT_COLUMNS = ["stop_tick", "true_it", "true_en", "false_it", "false_en", "tot_test", "true_pos", "accuracy"]
 # The seven lines of a text report, in order, with the column each shows.
@@ -67,19 +69,32 @@ def sliding_counts(counts: DataFrame, width: int | str | Column, keys: list[str]
     )
 
 
-def stop_ticks(windows: DataFrame, keys: list[str] = ()) -> DataFrame:
+def phase_start(messages: DataFrame, topic: str) -> int | None:
+    """The second in which every partition of ``topic`` has begun: the latest of their first records' seconds.
+
+    Stray records with older times don't count, as they come later in their
+    partition. None if the topic has no records.
+    """
+    first = messages.where(F.col("topic") == topic).groupBy("kafka_partition").agg(F.min_by(tick_of("ts"), "kafka_offset").alias("tick"))
+    return first.agg(F.max("tick")).first()[0]
+
+
+def stop_ticks(windows: DataFrame, keys: list[str] = (), since: int | None = None) -> DataFrame:
     """keys, stop_tick: the first tick where the true-English count fails to grow.
 
-    Only ticks where cell (1, 1) has a row take part, compared in tick order
-    with the previous such tick. Runs without such a tick get no row.
+    Only ticks where cell (1, 1) has a row take part, from ``since`` on, compared
+    in tick order with the previous such tick. Runs without such a tick get no row.
     """
     cell = windows.where((F.col("label") == 1.0) & (F.col("prediction") == 1)).select(*keys, "tick", "n")
+    if since is not None:
+        cell = cell.where(F.col("tick") >= since)
     order = Window.partitionBy(*keys).orderBy("tick") if keys else Window.orderBy("tick")
     flagged = cell.withColumn("_prev", F.lag("n").over(order)).where(F.col("n") <= F.col("_prev"))
     return flagged.groupBy(*keys).agg(F.min("tick").alias("stop_tick"))
 
 
-def _matrix(cells: DataFrame, keys: list[str]) -> DataFrame:
+def cell_counts(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """keys and one column per cell, from rows of label, prediction and ``n``; a missing cell counts 0."""
     sums = [
         F.coalesce(
             F.sum(F.when((F.col("label") == lab) & (F.col("prediction") == pred), F.col("n"))), F.lit(0)
@@ -105,7 +120,7 @@ def latest_matrix(windows: DataFrame, stops: DataFrame, keys: list[str]) -> Data
     w = windows.join(stops, list(keys), "left")
     before = w.where(F.col("stop_tick").isNull() | (F.col("tick") < F.col("stop_tick")))
     per_cell = before.groupBy(*keys, "label", "prediction").agg(F.max_by("n", "tick").alias("n"))
-    return _matrix(per_cell, list(keys))
+    return cell_counts(per_cell, list(keys))
 
 
 def snapshot_matrix(windows: DataFrame, stops: DataFrame, keys: list[str]) -> DataFrame:
@@ -121,15 +136,16 @@ def snapshot_matrix(windows: DataFrame, stops: DataFrame, keys: list[str]) -> Da
         ),
     )
     cells = windows.join(pick, list(keys), "inner").where(F.col("tick") == F.col("snapshot_tick"))
-    return _matrix(cells.select(*keys, "label", "prediction", "n"), list(keys)).join(pick, list(keys), "right")
+    return cell_counts(cells.select(*keys, "label", "prediction", "n"), list(keys)).join(pick, list(keys), "right")
 
 
-def evaluate_runs(runs: DataFrame, windows: DataFrame, keys: list[str], mode: str = "latest") -> DataFrame:
+def evaluate_runs(runs: DataFrame, windows: DataFrame, keys: list[str], mode: str = "latest", since: int | None = None) -> DataFrame:
     """One report row per run in ``runs`` (which holds the run keys).
 
+    ``since`` is the first tick of the test phase, where older ones occur too.
     Runs without windows get zero cells and a null accuracy.
     """
-    stops = stop_ticks(windows, keys)
+    stops = stop_ticks(windows, keys, since)
     if mode == "latest":
         matrix = latest_matrix(windows, stops, keys)
     elif mode == "snapshot":

@@ -8,9 +8,9 @@ T, so runs share work:
 * each model trains once over its largest T, and a run with a shorter T takes
   the weights committed after its own last training tick (a prefix of the
   same sequence, from the same zero start);
-* scoring joins each test example to the runs of its model whose test slice
-  holds its tick (the run table is the small side), and the windows, stop
-  rule and matrix are evaluated partitioned by run.
+* each test example is scored once per training length of its model and counted
+  by second; runs are cut from those counts, and the windows, stop rule and
+  matrix are evaluated partitioned by run.
 """
 
 from __future__ import annotations
@@ -37,14 +37,14 @@ RUN_SCHEMA = T.StructType(
 REPORT_SCHEMA_COLUMNS = [*RUN_KEYS, *windows.REPORT_COLUMNS]
 
 
-def line_examples(sent: DataFrame, model: VectorModel) -> DataFrame:
+def line_examples(sent: DataFrame, model: VectorModel, more: list[str] = ()) -> DataFrame:
     """Featurise sent lines from their payloads exactly as topic records are.
 
-    Columns: line_no, tick, label, n_known, features.
+    Columns: line_no, tick, those named in ``more``, label, n_known, features.
     """
     recs = parse_lines(sent.withColumn("payload", F.col("payload").cast("binary")), "strip")
-    recs = recs.select("line_no", "tick", "text", "label")
-    return featurize(recs, model, ["line_no", "tick", "label"], usable=F.col("label").isNotNull())
+    recs = recs.select("line_no", "tick", *more, "text", "label")
+    return featurize(recs, model, ["line_no", "tick", *more, "label"], usable=F.col("label").isNotNull())
 
 
 def run_experiments(
@@ -91,11 +91,11 @@ def run_experiments(
     commits.write.mode("overwrite").parquet(f"{work}/weights")
     commits = spark.read.parquet(f"{work}/weights")
 
-    # Runs are scored in chunks whose weight table (runs x d doubles) is small
-    # enough to broadcast: model_id has few values, so a shuffled join on it
-    # would send a whole model's examples to one task.
-    per_run = 8 * max(m.dim for m in loaded.values()) + 256
-    chunk = max(1, config.broadcast_limit(spark) // per_run)
+    # Trained states are scored in chunks whose weight table is small enough to
+    # broadcast: model_id has few values, so a shuffled join on it would send a
+    # whole model's examples to one task.
+    trained = sorted({(t, m) for t, _, m in runs})
+    chunk = max(1, config.broadcast_limit(spark) // (8 * max(m.dim for m in loaded.values()) + 256))
     zeros = None
     for m, model in loaded.items():
         cond = F.col("model_id") == F.lit(m)
@@ -103,21 +103,21 @@ def run_experiments(
             cond, F.array_repeat(F.lit(0.0), model.dim)
         )
     reports = []
-    for i in range(0, len(runs), chunk):
-        part = spark.createDataFrame(runs[i : i + chunk], RUN_SCHEMA)
-        run_weights = (
-            part.join(commits, "model_id", "left")
-            .where(F.col("tick").isNull() | (F.col("tick") < F.col("training_seconds")))
-            .groupBy(*RUN_KEYS)
-            .agg(F.max_by("weights", "tick").alias("weights"))
+    for i in range(0, len(trained), chunk):
+        longest = [(t, m, max(e for tt, e, mm in runs if (tt, mm) == (t, m))) for t, m in trained[i : i + chunk]]
+        part = spark.createDataFrame([r for r in runs if (r[0], r[2]) in trained[i : i + chunk]], RUN_SCHEMA)
+        states = (
+            spark.createDataFrame(longest, "training_seconds int, model_id string, longest int")
+            .join(commits, "model_id", "left")
+            .groupBy("training_seconds", "model_id", "longest")
+            .agg(F.max_by("weights", F.when(F.col("tick") < F.col("training_seconds"), F.col("tick"))).alias("weights"))
         )
-        test = examples.join(F.broadcast(run_weights), "model_id").where(
-            (F.col("tick") >= F.col("training_seconds"))
-            & (F.col("tick") < F.col("training_seconds") + F.col("test_seconds"))
+        test = examples.join(F.broadcast(states), "model_id").where(
+            (F.col("tick") >= F.col("training_seconds")) & (F.col("tick") < F.col("training_seconds") + F.col("longest"))
         )
-        test = test.withColumn("weights", F.coalesce(F.col("weights"), zeros))
-        scored = learn.predict(test)
-        counts = windows.tick_counts(scored, RUN_KEYS)
+        scored = learn.predict(test.withColumn("weights", F.coalesce(F.col("weights"), zeros)))
+        by_second = windows.tick_counts(scored, ["training_seconds", "model_id"])
+        counts = by_second.join(part, ["training_seconds", "model_id"]).where(F.col("tick") < F.col("training_seconds") + F.col("test_seconds"))
         win = windows.sliding_counts(counts, F.col("test_seconds"), RUN_KEYS)
         reports.append(windows.evaluate_runs(part, win, RUN_KEYS).select(*REPORT_SCHEMA_COLUMNS))
     out = reports[0]

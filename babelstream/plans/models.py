@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from babelstream import config
 from babelstream.operators.ordering import key_stats, with_positions
 from babelstream.functions import text as tx
+from babelstream.operators.replay import Slicing
+from babelstream.plans.experiments import run_experiments
 from babelstream.plans.tokens import MIN_COUNT
 from babelstream.sources import tables as tb
-from babelstream.sources.vectors import list_models, save_metadata, save_vectors
+from babelstream.sources.vectors import list_models, read_vectors, save_metadata, save_vectors
 
 DEFAULT_DIMS = (5, 10, 100)
 SEED = 42
@@ -135,7 +137,8 @@ def embedding_build(spark: SparkSession, folder: str, pairs: list[tuple[int, int
 
     Each (N, d) fits on the tokens of the first N lines (minimum count 5,
     window 5, step 0.025, one iteration). The returned rows are read back from
-    the stored metadata; a model built before is replaced. ``num_partitions``
+    the stored metadata; a model built before is replaced. A prefix without any
+    word that occurs five times gives a model of no words, which has metadata only. ``num_partitions``
     sets the fit's parallelism and changes the vectors learnt, so its default
     depends on neither the corpus nor the cluster. Spark ML assembles the vocabulary and its vectors on the driver, so the
     vocabulary-by-d matrix must fit there.
@@ -151,9 +154,15 @@ def embedding_build(spark: SparkSession, folder: str, pairs: list[tuple[int, int
         sentences = prefix.where(tx.has_comma("value")).select(
             tx.kept_tokens(tx.tokenize(tx.field("value", 0)), url_rule="corpus").alias("tokens")
         ).persist()
+        tokens = sentences.select(F.explode("tokens").alias("token"))
+        trainable = not tokens.groupBy("token").count().where(F.col("count") >= MIN_COUNT).isEmpty()
         for s, d in pairs:
             if s != size:
                 continue
+            if not trainable:  # a fit needs one word that is frequent enough
+                none = [(f"{s}_{d}", s, d, 0)]
+                save_metadata(spark.createDataFrame(none, "model_id string, corpus_rows long, vector_size int, num_words long"), root)
+                continue
             w2v = Word2Vec(
                 vectorSize=d, minCount=MIN_COUNT, windowSize=5, stepSize=0.025, maxIter=1, seed=seed,
                 numPartitions=num_partitions, inputCol="tokens", outputCol="vec",
@@ -180,3 +189,26 @@ def embedding_build(spark: SparkSession, folder: str, pairs: list[tuple[int, int
         F.col("vectorSize").cast("int").alias("vector_size"),
         F.col("numWords").cast("long").alias("num_words"),
     )
+
+
+def embedding_study(spark: SparkSession, folder: str, seed: int = SEED, out_root: str | None = None) -> DataFrame:
+    """Accuracy of the experiment with word vectors of several corpus and vector sizes, built from the embedding prefix.
+
+    Corpus sizes are a tenth, a fifth and all of the lines that experiments
+    leave out. ``majority_share`` is what always naming the more frequent
+    language would reach.
+    """
+    lines = tb.lines(spark, folder)
+    prefix = Slicing.default(key_stats(lines, "line_no")[2]).skip
+    tenth, fifth = prefix // 10, prefix // 5
+    pairs = sorted({(tenth, 5), (tenth, 100), (fifth, 100), (prefix, 5), (prefix, 10), (prefix, 100)})
+    root = out_root or config.work_dir(spark, "embedding-study")
+    models = embedding_build(spark, folder, pairs, seed, root)
+    fitted = [r["model_id"] for r in models.where("num_words > 0").collect()]  # one row per pair
+    reports = run_experiments(spark, lines, read_vectors(spark, root), [(30, 30, m) for m in fitted]) if fitted else run_experiments(spark, lines, lines, [])
+    out = models.join(reports, "model_id", "left")
+    cells = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("true_it", "true_en", "false_it", "false_en", "tot_test", "true_pos")]
+    larger = F.greatest(F.col("true_it") + F.col("false_it"), F.col("true_en") + F.col("false_en"))
+    return out.select("corpus_rows", "vector_size", "num_words", *cells, "accuracy").withColumn(
+        "majority_share", F.try_divide(larger.cast("double"), F.col("tot_test").cast("double"))
+    )

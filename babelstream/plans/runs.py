@@ -16,9 +16,10 @@ from babelstream.functions import text as tx
 from babelstream.operators import learn, windows
 from babelstream.operators.featurize import message_examples, parse_lines, raw_records
 from babelstream.operators.quality import record_status
-from babelstream.operators.replay import Slicing, phase_counts, positioned_lines, publish, replay
+from babelstream.operators.replay import Slicing, phase_counts, positioned_lines, publish, replay, sent_lines
 from babelstream.plans.experiments import (
     REPORT_SCHEMA_COLUMNS,
+    line_examples,
     read_reports,
     run_experiments,
     store_report_texts,
@@ -240,7 +241,8 @@ def run_evaluation(spark: SparkSession, folder: str, training_seconds: int = 30,
     win = stand_in_windows(spark, folder, test_seconds, model_id)
     win = win.withColumn("training_seconds", F.lit(training_seconds)).withColumn("test_seconds", F.lit(test_seconds))
     runs = spark.createDataFrame([(training_seconds, test_seconds)], "training_seconds int, test_seconds int")
-    report = windows.evaluate_runs(runs, win, keys).select(*keys, *windows.REPORT_COLUMNS)
+    start = windows.phase_start(tb.messages(spark, folder), "test")
+    report = windows.evaluate_runs(runs, win, keys, since=start).select(*keys, *windows.REPORT_COLUMNS)
     root = report_root or config.work_dir(spark, "reports")
     store_reports(report.withColumn("model_id", F.lit(model_id)), f"{root}/table")
     stored = read_reports(spark, f"{root}/table", [(training_seconds, test_seconds, model_id)])
@@ -254,7 +256,8 @@ def confusion_snapshot(spark: SparkSession, folder: str, test_seconds: int = 30,
     _check_positive(test_seconds=test_seconds)
     win = stand_in_windows(spark, folder, test_seconds, model_id).withColumn("test_seconds", F.lit(test_seconds))
     runs = spark.createDataFrame([(test_seconds,)], "test_seconds int")
-    report = windows.evaluate_runs(runs, win, ["test_seconds"], mode="snapshot")
+    start = windows.phase_start(tb.messages(spark, folder), "test")
+    report = windows.evaluate_runs(runs, win, ["test_seconds"], mode="snapshot", since=start)
     return report.select(
         "test_seconds", "stop_tick", "snapshot_tick", "true_it", "true_en", "false_it", "false_en",
         "tot_test", "true_pos", "accuracy",
@@ -306,6 +309,44 @@ def experiment_grid(spark: SparkSession, folder: str, model_id: str = DEFAULT_MO
     return stored.select("training_seconds", "test_seconds", *windows.REPORT_COLUMNS)
 
 
+def cross_validation(spark: SparkSession, folder: str, model_id: str = DEFAULT_MODEL, folds: int = 5) -> DataFrame:
+    """Test every line behind the embedding prefix once, each with weights learnt without its own fold.
+
+    Folds are consecutive parts of equal length. All are trained side by side
+    over one stored copy of the examples.
+    """
+    _check_positive(folds=folds)
+    model = load_model(tb.word_vectors(spark, folder), model_id)
+    positioned, n = positioned_lines(tb.lines(spark, folder))
+    sl = Slicing.default(n)
+    left = n - sl.skip
+    sent = sent_lines(positioned, sl, -(-left // sl.rows_per_tick))
+    fold = F.floor(folds * (F.col("position") - sl.skip) / max(1, left)).cast("int")
+    work = config.work_dir(spark, "cross-validation")
+    line_examples(sent.withColumn("fold", fold), model, ["fold"]).write.parquet(f"{work}/examples")
+    model.vectors.unpersist()
+    examples = spark.read.parquet(f"{work}/examples")
+
+    commits = learn.train_runs(examples, [], order=["line_no"], part="fold", parts=folds)
+    # one row per fold
+    last = commits.groupBy(F.col("without").alias("fold")).agg(F.max_by("weights", "tick").alias("weights"), F.sum("rows").alias("trained"))
+    scored = learn.predict(
+        examples.join(F.broadcast(last.select("fold", "weights")), "fold", "left").withColumn(
+            "weights", F.coalesce("weights", F.array_repeat(F.lit(0.0), model.dim))
+        )
+    )
+    report = windows.with_report(windows.cell_counts(scored.groupBy("fold", "label", "prediction").agg(F.count("*").alias("n")), ["fold"]))
+    every = spark.range(folds).select(F.col("id").cast("int").alias("fold"))
+    zero = F.lit(0).cast("long")
+    return every.join(last.select("fold", "trained"), "fold", "left").join(report, "fold", "left").select(
+        "fold",
+        F.coalesce("trained", zero).alias("trained"),
+        F.coalesce("tot_test", zero).alias("scored"),
+        *(F.coalesce(c, zero).alias(c) for c in ("true_it", "false_it", "false_en", "true_en")),
+        "accuracy",
+    )
+
+
 def model_comparison(spark: SparkSession, folder: str, training_seconds: int = 30,
                      test_seconds: int = 30) -> DataFrame:
     """The same experiment with every stored model that has vectors."""

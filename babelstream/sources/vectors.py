@@ -8,12 +8,17 @@ proven size instead of a guess.
 
 from __future__ import annotations
 
+import logging
+import re
 from dataclasses import dataclass
+from urllib.parse import urlsplit
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 MODEL_CLASS = "org.apache.spark.mllib.feature.Word2VecModel"
 MODEL_VERSION = "1.0"
 
@@ -111,14 +116,57 @@ def read_vectors(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/vectors")
 
 
-def read_model_folder(spark: SparkSession, uri: str, model_id: str | None = None) -> DataFrame:
-    """Vectors of a model stored in the word2vec ``data`` + ``metadata`` folder layout.
+def _owner(path: str, root: str) -> tuple[Column, Column]:
+    """Model id and kind (``data`` or ``metadata``) of a file of a store; kind is empty for other files."""
+    below = re.escape(urlsplit(root).path.rstrip("/"))
+    # a plus stands for itself in paths
+    plain = F.try_url_decode(F.replace(F.col(path), F.lit("+"), F.lit("%2B")))
+    pattern = rf"^.*{below}/(?:([^/]+)/)?(data|metadata)/[^/]+$"
+    return F.regexp_extract(plain, pattern, 1), F.regexp_extract(plain, pattern, 2)
+
 
-    ``uri`` is any Hadoop path of the model folder; its ``data`` folder holds
-    Parquet rows of word and vector. Returns model_id, word, vector.
+def store_contents(spark: SparkSession, root: str) -> DataFrame:
+    """model_id, has_metadata, has_vectors for every model in a store of word2vec model folders.
+
+    A model is a folder with a ``metadata`` and a ``data`` folder inside; the
+    store's own folder can be one too, with the empty id.
     """
-    data = spark.read.parquet(f"{uri.rstrip('/')}/data")
-    name = model_id if model_id is not None else uri.rstrip("/").rsplit("/", 1)[-1]
-    return data.select(
-        F.lit(name).alias("model_id"), F.col("word"), F.col("vector").cast("array<float>").alias("vector")
+    # only names are read
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root).select(F.col("path"))
+    model_id, kind = _owner("path", root)
+    found = files.select(model_id.alias("model_id"), kind.alias("kind")).where("kind != ''")
+    return found.groupBy("model_id").agg(
+        F.bool_or(F.col("kind") == "metadata").alias("has_metadata"), F.bool_or(F.col("kind") == "data").alias("has_vectors")
     )
+
+
+def import_store(spark: SparkSession, root: str) -> DataFrame:
+    """model_id, vector_size, num_words, word, vector of all models in a store of word2vec model folders.
+
+    ``root`` is any Hadoop path. Size and number of words come from the
+    metadata and are null without it. Models that have metadata but no vectors
+    have no rows; their ids are logged as a warning.
+    """
+    models = store_contents(spark, root).collect()  # one row per model
+    empty = sorted(m["model_id"] for m in models if not m["has_vectors"])
+    if empty:
+        log.warning("models without vectors in %s: %s", root, ", ".join(map(repr, empty)))
+
+    def folders(kind: str, flag: str) -> list[str]:
+        return ["/".join(filter(None, [root.rstrip("/"), m["model_id"], kind])) for m in models if m[flag]]
+
+    def owned(df: DataFrame) -> DataFrame:
+        named = df.withColumn("_path", F.col("_metadata.file_path"))
+        return named.withColumn("model_id", _owner("_path", root)[0]).drop("_path")
+
+    vectors, metadata = folders("data", "has_vectors"), folders("metadata", "has_metadata")
+    if not vectors:
+        return spark.createDataFrame([], "model_id string, vector_size int, num_words int, word string, vector array<float>")
+    rows = owned(spark.read.schema("word string, vector array<float>").option("recursiveFileLookup", True).parquet(*vectors))
+    if metadata:
+        sizes = owned(spark.read.schema("vectorSize int, numWords int").option("recursiveFileLookup", True).json(metadata))
+        # one line per model
+        sizes = sizes.groupBy("model_id").agg(F.max("vectorSize").alias("vector_size"), F.max("numWords").alias("num_words"))
+    else:
+        sizes = spark.createDataFrame([], "model_id string, vector_size int, num_words int")
+    return rows.join(sizes, "model_id", "left").select("model_id", "vector_size", "num_words", "word", "vector")

@@ -13,6 +13,7 @@ import pytest
 
 from babelstream.plans import examples, runs
 from babelstream.operators import learn
+from babelstream.streaming import grid
 
 WS = re.compile(r"\s+\Z")
 
@@ -71,8 +72,14 @@ def _windows(preds, width):
     return win
 
 
-def _report(win):
-    cell = sorted((k, n) for (k, lab, p), n in win.items() if (lab, p) == (1.0, 1))
+def _phase_start(folder, topic):
+    msgs = pd.read_parquet(f"{folder}/topic_messages.parquet", columns=["topic", "kafka_partition", "kafka_offset", "ts"])
+    first = msgs[msgs.topic == topic].sort_values("kafka_offset").groupby("kafka_partition").first()
+    return int(first.ts.max().timestamp())
+
+
+def _report(win, since=0):
+    cell = sorted((k, n) for (k, lab, p), n in win.items() if (lab, p) == (1.0, 1) and k >= since)
     stop = next((k for (k, n), (_, prev) in zip(cell[1:], cell[:-1]) if n <= prev), None)
     latest = {}
     for (k, lab, p), n in sorted(win.items()):
@@ -131,7 +138,7 @@ def test_online_train_and_score_match_numpy(spark, sf001):
 def test_run_evaluation_matches_python(spark, sf001):
     ex = examples.stream_featurize(spark, sf001).where("topic = 'test'").toPandas()
     preds = [(int(t), lab, int(f[0] > 0)) for t, lab, f in zip(ex.tick, ex.label, ex.features)]
-    stop, cells, tot, acc = _report(_windows(preds, 30))
+    stop, cells, tot, acc = _report(_windows(preds, 30), _phase_start(sf001, "test"))
     r = runs.run_evaluation(spark, sf001).first()
     assert r.stop_tick == stop
     assert [r.true_it, r.true_en, r.false_it, r.false_en] == cells
@@ -168,6 +175,44 @@ def test_experiment_matches_python(spark, sf001, training_seconds, test_seconds)
     assert not math.isnan(rep.accuracy or 0.0)
 
 
+def test_stored_grid_matches_python(spark, sf0001):
+    ex = examples.stream_featurize(spark, sf0001).toPandas()
+    train, test = ex[ex.topic == "training"], ex[ex.topic == "test"]
+    batches = defaultdict(list)
+    for t, lab, f in zip(train.tick, train.label, train.features):
+        batches[int(t)].append((np.asarray(f), lab))
+    commits = _descend(batches, 100)
+    begin, start = _phase_start(sf0001, "training"), _phase_start(sf0001, "test")
+    got = {(r.training_seconds, r.test_seconds): r for r in grid.grid_from_stream(spark, sf0001).collect()}
+    assert len(got) == 24
+    for (t, e), r in got.items():
+        w = [w for tick, _, _, w in commits if tick < begin + t][-1]
+        preds = [(int(k), lab, int(float(np.dot(w, f)) > 0)) for k, lab, f in zip(test.tick, test.label, test.features) if start <= k < start + e]
+        stop, cells, tot, acc = _report(_windows(preds, e), start)
+        assert (r.stop_tick, [r.true_it, r.true_en, r.false_it, r.false_en], r.tot_test) == (stop, cells, tot)
+        assert r.accuracy == (pytest.approx(acc) if tot else None)
+
+
+def test_cross_validation_matches_python(spark, sf0001):
+    lines, vectors = _lines(sf0001), _model(sf0001)
+    n = len(lines)
+    s, r = (2 * n) // 5, max(1, n // 100)
+    found = []
+    for p in range(s, n):
+        got = _featurize_payload(json.dumps(WS.sub("", lines.value[p])), vectors, 100)
+        if got:
+            found.append((5 * (p - s) // (n - s), (p - s) // r, *got[:2]))
+    for row in runs.cross_validation(spark, sf0001).collect():
+        batches = defaultdict(list)
+        for fold, tick, label, feats in found:
+            if fold != row.fold:
+                batches[tick].append((feats, label))
+        w = _descend(batches, 100)[-1][3]
+        cells = Counter((label, int(float(np.dot(w, feats)) > 0)) for fold, _, label, feats in found if fold == row.fold)
+        assert (row.true_it, row.false_it, row.false_en, row.true_en) == tuple(cells[c] for c in [(0.0, 0), (0.0, 1), (1.0, 0), (1.0, 1)])
+        assert row.scored == sum(cells.values()) and row.trained + row.scored == len(found)
+
+
 def test_grid_cells_equal_single_experiments(spark, sf0001):
     grid = {(r.training_seconds, r.test_seconds): r for r in runs.experiment_grid(spark, sf0001).collect()}
     assert len(grid) == 24
