@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -26,30 +26,76 @@ from babelstream.llm.groups import stored
 
 # How a byte-level BPE tokenizer cuts a text before merging; each part is encoded by itself.
 PARTS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-CACHED_PARTS = 300_000
+
+# Byte-level vocabularies write these bytes as the character of the same number and all others as the characters from 256 on.
+_PLAIN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_WRITTEN = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PLAIN)}
+
+# Entries that a Python worker keeps of words and of parts.
+HELD = 700_000
 
 # Pieces that one task packs.
 GROUP_PIECES = 100_000
 
 
-class Encoder(dict):
-    """Token ids of text parts as little-endian unsigned 32-bit integers, kept for the next time."""
+class Held(dict):
+    """Token ids, as little-endian unsigned 32-bit integers, kept by their text for the next time."""
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
+    def __init__(self, encode: Callable[[str], bytes]):
+        self.encode = encode
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-
-    def __missing__(self, part: str) -> bytes:
-        if len(self) >= CACHED_PARTS:
+    def __missing__(self, text: str) -> bytes:
+        ids = self.encode(text)
+        if len(self) >= HELD:
             self.clear()
-        ids = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
-        self[part] = ids
+        self[text] = ids
         return ids
 
+
+class Encoder:
+    """The tokenizer of a file, quick for words that it has met before.
+
+    No part reaches over a space between two other characters, so texts are cut
+    there first, which is quicker than cutting them into parts.
+    """
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(path)
+        self.merge = tokenizer.model.tokenize
+        # special tokens are taken out of a text before it is cut
+        self.special = {t.content: np.array([i], "<u4").tobytes() for i, t in tokenizer.get_added_tokens_decoder().items()}
+        names = sorted(self.special, key=len, reverse=True)
+        self.around = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
+        self.parts = Held(self._part)
+        self.words = Held(self._word)
+
+    def _part(self, part: str) -> bytes:
+        written = part.encode().decode("latin-1").translate(_WRITTEN)
+        return np.array([t.id for t in self.merge(written)], "<u4").tobytes()
+
+    def _cut(self, text: str) -> bytes:
+        """The ids of a text by its parts."""
+        parts = self.parts
+        if self.around is None or not self.around.search(text):
+            return b"".join([parts[p] for p in PARTS.findall(text)])
+        return b"".join([self.special[piece] if i % 2 else self._cut(piece) for i, piece in enumerate(self.around.split(text))])
+
+    def _word(self, word: str) -> bytes:
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise ValueError("white space beside a space")
+        return self._cut(" " + word)
+
     def encode(self, text: str) -> bytes:
-        return b"".join([self[part] for part in PARTS.findall(text)])
+        first, *words = text.split(" ")
+        if not words or first[-1:].isspace():
+            return self._cut(text)
+        last = words.pop()
+        try:
+            return b"".join([self._cut(first), *[self.words[w] for w in words], self._cut(" " + last)])
+        except ValueError:  # white space belongs together there
+            return self._cut(text)
 
 
 @cache

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -11,12 +12,13 @@ from tokenizers import Tokenizer
 from babelstream.llm.packing import OpenBins, best_fit, cuts, pack, packed, pieces
 
 TEXTS = ["", None, "a", "It's  the end. \n\n x<|endoftext|>y 12,5 　é 日本語", "word " * 5000, "  \n", "ab" * 4000, "Don't we'll 's", "a" * 1023]
+# white space of all kinds beside words, punctuation and the special token
+TEXTS += ["".join(random.Random(i).choices([" ", "  ", "\n", "\t", "\xa0", "\x1c", "\u3000", "it's", "é1", "!?", "<|endoftext|>", "\U0001f600", "Wort"], k=60)) for i in range(300)]
 
 
 def test_pieces_hold_the_tokenizer_ids(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     df = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
     rows = pieces(df, path, 100, with_ids=True).collect()
     for i, text in enumerate(TEXTS):
