@@ -1,7 +1,8 @@
 """A hidden Markov model over symbol sequences: training counts and exact likelihoods, for many sequences at once.
 
 Sequences are cut into segments that advance together, longest first, so each
-step is one array operation over all segments that are still running.
+step is one array operation over all segments that are still running. What lies
+before and after a segment is carried over the cuts, so they change no result.
 """
 
 from __future__ import annotations
@@ -43,6 +44,8 @@ class Segments:
         number = np.arange(len(self.sequence)) - np.repeat(np.cumsum(parts) - parts, parts)
         begin = np.repeat(np.cumsum(sizes) - sizes, parts) + number * SEGMENT
         length = np.minimum(SEGMENT, np.repeat(sizes, parts) - number * SEGMENT)
+        # first segments of all sequences, then second ones, and so on
+        self.levels = np.split(np.argsort(number, kind="stable"), np.cumsum(np.bincount(number))[:-1])
         self.order = np.argsort(-length, kind="stable")
         self.first = (number == 0)[self.order]
         self.begin, self.length = begin[self.order], length[self.order]
@@ -54,20 +57,70 @@ class Segments:
         return self.symbols[self.begin[: self.running[step]] + step]
 
 
+def crossings(model: Hmm, cut: Segments) -> tuple[np.ndarray, np.ndarray]:
+    """Per segment the probabilities of its symbols by the state before and the last state, and log10 of their scale.
+
+    For the first segment of a sequence, all states before are the same.
+    Segments are in the order of the sequences here and below.
+    """
+    states, n = len(model.start), len(cut.order)
+    logs, done = np.zeros(n), np.zeros((n, states, states))
+    step = np.where(cut.first[:, None, None], model.start, model.moves)
+    for t, running in enumerate(cut.running):
+        if t:
+            step = (step[:running].reshape(-1, states) @ model.moves).reshape(-1, states, states)
+        step = step * model.emits[cut.at(t)][:, None, :]
+        size = step.sum(axis=(1, 2))
+        step /= size[:, None, None]
+        logs[cut.order[:running]] += np.log10(size)
+        done[cut.order[:running]] = step
+    return done, logs
+
+
+def carried_forward(cut: Segments, done: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """State probabilities after each segment, given all symbols so far, and log10 of what scaling them took."""
+    after, logs = done[:, 0].copy(), np.zeros(len(done))
+    for number, at in enumerate(cut.levels):
+        if number:
+            after[at] = np.einsum("ni,nij->nj", after[at - 1], done[at])
+        size = after[at].sum(axis=1)
+        after[at] /= size[:, None]
+        logs[at] = np.log10(size)
+    return after, logs
+
+
+def carried_back(cut: Segments, done: np.ndarray) -> np.ndarray:
+    """By the last state of each segment, how likely the rest of its sequence is, up to a factor."""
+    rest = np.ones(done.shape[:2])
+    for at in cut.levels[:0:-1]:
+        before = np.einsum("nij,nj->ni", done[at], rest[at])
+        rest[at - 1] = before / before.sum(axis=1, keepdims=True)
+    return rest
+
+
 def expected_counts(model: Hmm, sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected starts, moves and emissions (one round of Baum-Welch); segments count as sequences."""
+    """Expected starts, moves and emissions of whole sequences (one round of Baum-Welch)."""
     cut = Segments(sequences)
     states = len(model.start)
     starts, moves, emits = np.zeros(states), np.zeros((states, states)), np.zeros_like(model.emits)
+    if not len(cut.order):
+        return starts, moves, emits
+    done, _ = crossings(model, cut)
+    before = carried_forward(cut, done)[0][cut.order - 1]  # of no use for first segments
+    rest = carried_back(cut, done)[cut.order]
     ahead, scale, now = [], [], None
     for t, n in enumerate(cut.running):
-        now = (model.start if t == 0 else now[:n] @ model.moves) * model.emits[cut.at(t)]
+        into = now[:n] @ model.moves if t else np.where(cut.first[:, None], model.start, before @ model.moves)
+        now = into * model.emits[cut.at(t)]
         scale.append(now.sum(axis=1, keepdims=True))
         now = now / scale[-1]
         ahead.append(now)
     back = np.ones((0, states))
     for t in range(len(cut.running) - 1, -1, -1):
-        back = np.concatenate([back, np.ones((cut.running[t] - len(back), states))])
+        # segments that end here
+        ended = slice(len(back), cut.running[t])
+        last = rest[ended] / (ahead[t][ended] * rest[ended]).sum(axis=1, keepdims=True)
+        back = np.concatenate([back, last])
         symbols = cut.at(t)
         share = ahead[t] * back
         for z in range(states):
@@ -77,7 +130,8 @@ def expected_counts(model: Hmm, sequences: list[np.ndarray]) -> tuple[np.ndarray
             moves += model.moves * (ahead[t - 1][: len(into)].T @ into)
             back = into @ model.moves.T
         else:
-            starts += share.sum(axis=0)
+            starts += share[cut.first].sum(axis=0)
+            moves += model.moves * (before[~cut.first].T @ into[~cut.first])
     return starts, moves, emits
 
 
@@ -88,23 +142,5 @@ def log10_likelihoods(model: Hmm, sequences: list[np.ndarray]) -> np.ndarray:
     segments of a sequence are then joined, so its likelihood is exact.
     """
     cut = Segments(sequences)
-    states = len(model.start)
-    logs = np.zeros(len(cut.order))
-    step = np.where(cut.first[:, None, None], model.start, model.moves)
-    done = np.zeros((len(cut.order), states, states))
-    for t, n in enumerate(cut.running):
-        step = (step if t == 0 else step[:n] @ model.moves) * model.emits[cut.at(t)][:, None, :]
-        size = step.sum(axis=(1, 2))
-        step /= size[:, None, None]
-        logs[:n] += np.log10(size)
-        done[:n] = step
-    out = np.zeros(len(sequences))
-    rank = np.argsort(cut.order)
-    begins = cut.first[rank].tolist()
-    now = None
-    for i, sequence, begin in zip(rank.tolist(), cut.sequence.tolist(), begins, strict=True):
-        now = done[i][0] if begin else now @ done[i]
-        size = now.sum()
-        now = now / size
-        out[sequence] += logs[i] + np.log10(size)
-    return out
+    done, logs = crossings(model, cut)
+    return np.bincount(cut.sequence, logs + carried_forward(cut, done)[1], len(sequences))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import log10
+from math import ceil, log10, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +23,8 @@ from babelstream.llm.groups import stored
 from babelstream.llm.hmm import Hmm, expected_counts, log10_likelihoods
 from babelstream.llm.words import Words, slices
 
-SYMBOLS = 2000  # words that are symbols of their own
-KNOWN = 100_000  # words whose counts every task holds; all others are looked up by a join
+OWN = 6  # times the square root of the number of different words: how many words are symbols of their own
+KNOWN = 100_000  # words whose counts every task holds, or all with an own symbol; others are looked up by a join
 ENDINGS = 256
 STATES = 6
 ROUNDS = 4
@@ -56,7 +56,7 @@ def vocabulary(texts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """What every task knows about words: bounded by ``KNOWN`` and ``ENDINGS``."""
+    """What every task knows about words: no more of them than ``KNOWN`` or ``own``."""
 
     words: np.ndarray  # hashes, ascending
     counts: np.ndarray
@@ -65,6 +65,12 @@ class Lexicon:
     texts: int  # texts learnt from, which is how often a text ended
     total: int
     distinct: int
+    own: int  # words with a symbol of their own
+
+    @property
+    def size(self) -> int:
+        """All symbols: own ones, endings and the end of a text."""
+        return self.own + ENDINGS + 1
 
     def encode(self, text: list[str | None]) -> dict[str, list | np.ndarray]:
         """Per text: symbols, words to look up, and what the known counts add to both scores."""
@@ -72,13 +78,13 @@ class Lexicon:
         at = np.minimum(np.searchsorted(self.words, hashes), max(0, len(self.words) - 1))
         known = self.words[at] == hashes if len(self.words) else np.zeros(len(hashes), bool)
         own = np.where(known, self.symbols[at], -1) if len(self.words) else np.full(len(hashes), -1)
-        symbols = np.where(own >= 0, own, SYMBOLS + endings)
+        symbols = np.where(own >= 0, own, self.own + endings)
         logs = np.where(known, np.log10(self.counts[at] + 1), 0.0) if len(self.words) else np.zeros(len(hashes))
         share = np.where(own < 0, logs - self.masses[endings], 0.0)
         text_of = words.text_of_word()
         ends = log10(self.texts + 1)
         return {
-            "symbols": [np.append(s, SYMBOLS + ENDINGS).astype("<u2").tobytes() for s in np.split(symbols, words.first[1:-1])],
+            "symbols": [np.append(s, self.size - 1).astype("<u4").tobytes() for s in np.split(symbols, words.first[1:-1])],
             "rare": np.split(hashes[~known], np.cumsum(np.bincount(text_of[~known], minlength=len(text)))[:-1]),
             "n_tokens": words.counts + 1,
             "n_known": np.bincount(text_of, known, len(text)).astype(np.int64) + (self.texts > 0),
@@ -87,15 +93,30 @@ class Lexicon:
         }
 
 
+def frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The rows of ``counts`` with the largest ``n``: all above a bound that at most ``most`` rows reach.
+
+    The bound comes from the number of rows by order of magnitude, sixteen steps
+    to each doubling, so only rows of the result ever leave the executors.
+    """
+    level = F.floor(F.log2("n") * 16)
+    sizes = counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).toPandas()
+    within = sizes[sizes["count"].cumsum() <= most]
+    return counts.where(level >= int(within["level"].min())) if len(within) else counts.limit(0)
+
+
 def lexicon(counts: DataFrame, texts: int) -> Lexicon:
     """``counts`` is a stored vocabulary, ``texts`` the number of texts behind it."""
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN).toPandas()
-    rank = np.arange(len(top))
-    symbols = np.where(rank < SYMBOLS, rank, -1)
     by_ending = counts.groupBy("ending").agg(F.sum(F.col("n") + 1).alias("mass"), F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
+    distinct = int(by_ending["words"].sum())
+    own = ceil(OWN * sqrt(distinct))
+    top = frequent(counts, max(KNOWN, own)).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    own = min(own, len(top))
+    rank = np.arange(len(top))
+    symbols = np.where(rank < own, rank, -1)
     masses = np.ones(ENDINGS)
     masses[by_ending["ending"].astype(int)] += by_ending["mass"].to_numpy(float)
-    masses -= np.bincount(top["ending"][:SYMBOLS].astype(int), top["n"][:SYMBOLS] + 1.0, ENDINGS)
+    masses -= np.bincount(top["ending"][:own].astype(int), top["n"][:own] + 1.0, ENDINGS)
     order = np.argsort(top["word"].to_numpy(np.int64))
     return Lexicon(
         top["word"].to_numpy(np.int64)[order],
@@ -104,7 +125,8 @@ def lexicon(counts: DataFrame, texts: int) -> Lexicon:
         np.log10(masses),
         texts,
         int(by_ending["n"].sum()) + texts,
-        int(by_ending["words"].sum()) + (texts > 0),
+        distinct + (texts > 0),
+        own,
     )
 
 
@@ -133,7 +155,7 @@ def _sequences(column: pa.Array) -> Iterator[list[np.ndarray]]:
     """The symbol sequences of a column, a few hundred thousand symbols at a time."""
     held, size = [], 0
     for value in column:
-        held.append(np.frombuffer(value.as_buffer(), "<u2"))
+        held.append(np.frombuffer(value.as_buffer(), "<u4"))
         size += len(held[-1])
         if size > 300_000:
             yield held
@@ -142,9 +164,9 @@ def _sequences(column: pa.Array) -> Iterator[list[np.ndarray]]:
         yield held
 
 
-def baum_welch(symbols: DataFrame, states: int = STATES, rounds: int = ROUNDS, seed: int = SEED) -> Hmm:
-    """Train on the column ``symbols`` of a stored table; every round adds up expected counts of all rows."""
-    spark, size = symbols.sparkSession, SYMBOLS + ENDINGS + 1
+def baum_welch(symbols: DataFrame, size: int, states: int = STATES, rounds: int = ROUNDS, seed: int = SEED) -> Hmm:
+    """Train on the column ``symbols`` (numbers below ``size``) of a stored table; every round adds up expected counts of all rows."""
+    spark = symbols.sparkSession
     model, frequencies = None, np.full(size, 1 / size)
 
     def counted(current: Hmm | None) -> np.ndarray:
@@ -192,7 +214,7 @@ def score_texts(docs: DataFrame, learn: F.Column, id_col: str = "doc_id", text_c
     words = lexicon(counts, rows.where("learn").count())
     # the row number is fixed once the table is stored
     texts = stored(_encoded(rows, words).withColumn("row", F.monotonically_increasing_id()), "symbols")
-    model = spark.sparkContext.broadcast(baum_welch(texts.where("learn")))
+    model = spark.sparkContext.broadcast(baum_welch(texts.where("learn"), words.size))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -12,7 +12,7 @@ import pytest
 
 from babelstream.llm import hmm
 from babelstream.llm.documents import held_out
-from babelstream.llm.language_model import document_likelihoods, score_texts
+from babelstream.llm.language_model import document_likelihoods, frequent, score_texts
 from babelstream.sources.tables import read_table
 
 
@@ -45,6 +45,16 @@ def test_counts_and_likelihoods(monkeypatch):
     assert np.allclose(hmm.log10_likelihoods(model, sequences), want)
     monkeypatch.setattr(hmm, "SEGMENT", 2)
     assert np.allclose(hmm.log10_likelihoods(model, sequences), want)
+    for got, whole in zip(hmm.expected_counts(model, sequences), (start, moves, emits), strict=True):
+        assert np.allclose(got, whole)
+
+
+def test_frequent_words_stay_within_their_number(spark):
+    counts = spark.createDataFrame([(i, 1 + 1000 // (i + 1)) for i in range(500)], "word long, n long").repartition(7)
+    for most, least in ((0, 0), (1, 1), (40, 30), (400, 330), (500, 500)):
+        got = [r.word for r in frequent(counts, most).orderBy("word").collect()]
+        assert got == list(range(len(got))) and least <= len(got) <= most
+    assert frequent(counts.limit(0), 5).count() == 0
 
 
 def test_scores(spark, sf001, monkeypatch):
