@@ -53,3 +53,13 @@ def test_rows(spark):
     df = spark.createDataFrame([(1, None, 5), (None, "x", 5), (2, " ".join(map(str, range(50))), None), (2, "", 1)], "doc_id long, text string, n_words int")
     assert sorted((r.doc_id or 0, r.n_words, r.kept) for r in judge(df).collect()) == [(0, 1, False), (1, 0, False), (2, 0, False), (2, 50, True)]
     assert judge(df.limit(0)).count() == 0
+
+
+def test_repeats_that_pass_the_first_limits():
+    some = lambda name, n: [f"{name}{i}" for i in range(n)]
+    phrases = [w for i in range(25) for w in some(f"p{i}-", 4) + some(f"x{i}-", 4) + some(f"p{i}-", 4) + some(f"y{i}-", 4)]
+    passage = some("p", 60) + some("x", 700) + some("p", 60)
+    clean = some("p", 20) + some("x", 300) + some("p", 20)
+    found = measures([" ".join(t) for t in (phrases, passage, clean)], Limits())
+    assert not found["base_failed"].any()
+    assert found["kept"].tolist() == [False, False, True]
