@@ -59,11 +59,23 @@ def partition_offsets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def every_tick(bounds: DataFrame) -> DataFrame:
+    """``topic`` and every ``tick`` from ``lo`` to ``hi``.
+
+    Days are expanded first and spread over the tasks, so that one record with a
+    far-off timestamp makes neither a huge array nor a huge task.
+    """
+    day = 86_400
+    days = bounds.select("topic", "lo", "hi", F.explode(F.expr(f"sequence(floor(lo / {day}), floor(hi / {day}))")).alias("day"))
+    first, last = F.greatest("lo", F.col("day") * day), F.least("hi", F.col("day") * day + day - 1)
+    return days.repartition("topic", "day").select("topic", F.explode(F.sequence(first, last)).alias("tick"))
+
+
 def tick_throughput(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic and second from its first to its last: records, keyed, payload bytes.
 
     Idle seconds appear with zeros: the per-topic tick range is expanded from
-    the (small) per-topic bounds and left-joined with the per-second counts.
+    the per-topic bounds and left-joined with the per-second counts.
     """
     recs = tb.distinct_records(tb.messages(spark, folder).select(*RECORD_KEY, "ts", "msg_key", "payload"))
     per_tick = recs.groupBy("topic", tx.tick_of("ts").alias("tick")).agg(
@@ -72,8 +84,7 @@ def tick_throughput(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.sum(F.length("payload")), F.lit(0)).cast("long").alias("payload_bytes"),
     )
     bounds = per_tick.groupBy("topic").agg(F.min("tick").alias("lo"), F.max("tick").alias("hi"))
-    ticks = bounds.select("topic", F.explode(F.sequence("lo", "hi")).alias("tick"))
-    out = ticks.join(per_tick, ["topic", "tick"], "left")
+    out = every_tick(bounds).join(per_tick, ["topic", "tick"], "left")
     return out.select(
         "topic",
         "tick",
@@ -168,21 +179,27 @@ def topic_leakage(spark: SparkSession, folder: str) -> DataFrame:
     return test.join(train, "payload").select("kafka_partition", "kafka_offset", "matches")
 
 
+def message_statuses(spark: SparkSession, folder: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
+    """Every record with the first check it fails, in the streaming job's order."""
+    recs = tb.distinct_records(tb.messages(spark, folder).select(*RECORD_KEY, "payload"))
+    return record_status(recs, RECORD_KEY, load_model(tb.word_vectors(spark, folder), model_id))
+
+
 def message_quarantine(spark: SparkSession, folder: str, model_id: str = DEFAULT_MODEL,
                        quarantine_path: str | None = None) -> DataFrame:
-    """Every record with the first check it fails, in the streaming job's order.
+    """Every record with its status; the rejected ones are also written to ``quarantine_path``.
 
-    The rejected records are also written to ``quarantine_path``, by default a
-    new folder under the checkpoint folder.
+    That is by default a new folder under the checkpoint folder. The statuses are
+    worked out once and stored there too.
     """
-    recs = tb.distinct_records(tb.messages(spark, folder).select(*RECORD_KEY, "payload"))
-    model = load_model(tb.word_vectors(spark, folder), model_id)
-    out = record_status(recs, RECORD_KEY, model)
+    statuses = message_statuses(spark, folder, model_id)
+    path = config.work_dir(spark, "statuses")
+    statuses.write.parquet(path)
+    out = spark.read.schema(statuses.schema).parquet(path)
     out.where(F.col("status") != "ok").write.mode("overwrite").parquet(quarantine_path or config.work_dir(spark, "quarantine"))
     return out
 
 
 def reject_reason_counts(spark: SparkSession, folder: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
     """Records per topic and status; per topic they sum to its distinct records."""
-    q = message_quarantine(spark, folder, model_id)
-    return q.groupBy("topic", "status").agg(F.count("*").alias("records"))
+    return message_statuses(spark, folder, model_id).groupBy("topic", "status").agg(F.count("*").alias("records"))

@@ -223,3 +223,16 @@ def test_reject_counts_sum_to_records(spark, sf001):
         per_topic[r.topic] += r.records
     recs = _records(sf001)
     assert dict(per_topic) == dict(Counter(recs.topic))
+
+
+def test_every_tick_over_days(spark):
+    bounds = spark.createDataFrame([("a", -90_000, 100_000), ("b", 86_399, 86_400), ("c", 7, 7)], "topic string, lo long, hi long")
+    got = sorted((r.topic, r.tick) for r in messages.every_tick(bounds).collect())
+    assert got == [(t, i) for t, lo, hi in map(tuple, bounds.collect()) for i in range(lo, hi + 1)]
+
+
+def test_message_quarantine_holds_the_rejected_records(spark, sf001, tmp_path):
+    out = messages.message_quarantine(spark, sf001, quarantine_path=str(tmp_path / "rejected"))
+    held = spark.read.parquet(str(tmp_path / "rejected"))
+    assert sorted(map(tuple, held.collect())) == sorted(map(tuple, out.where("status != 'ok'").collect()))
+    assert held.count() > 0

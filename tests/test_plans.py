@@ -27,7 +27,7 @@ def test_featurisation_is_one_shuffle_and_a_broadcast_lookup(spark, sf001):
 
 
 def test_quarantine_regroup_reuses_record_partitioning(spark, sf001):
-    plan = _plan(messages.message_quarantine(spark, sf001))
+    plan = _plan(messages.message_statuses(spark, sf001))
     data = _data_exchanges(plan)
     assert len(data) == 1 and "kafka_offset" in data[0], data
 
