@@ -126,10 +126,11 @@ def mix(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", text_col: str
     Rows that share an id are each taken as often as the most taken of them, and
     so are rows without an id that share their text.
     """
-    copies = plan.groupBy(F.col(id_col).alias("_id"), F.col("text_key").alias("_text_key")).agg(F.max("copies").alias("copies")).where("copies > 0")
-    repeats = copies.select("_id", "_text_key", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy"))
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & _text_key(id_col, text_col).eqNullSafe(F.col("_text_key"))
-    return docs.join(repeats, same).select(docs.columns)
+    copies = plan.groupBy(F.col(id_col).alias("id"), "text_key").agg(F.max("copies").alias("copies")).where("copies > 0")
+    repeats = copies.select("id", "text_key", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).alias("plan")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), _text_key(id_col, text_col).alias("text_key")).alias("docs")
+    same = F.col("docs.id").eqNullSafe(F.col("plan.id")) & F.col("docs.text_key").eqNullSafe(F.col("plan.text_key"))
+    return rows.join(repeats, same).select("row.*")
 
 
 def label_weights(spark: SparkSession, folder: str) -> DataFrame:

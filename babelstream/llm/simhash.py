@@ -146,7 +146,7 @@ def near_groups(
     Documents whose fingerprints differ in at most ``distance`` bits are linked;
     ``component_id`` is the smallest id reachable over links. Null and empty
     texts have fingerprint 0 and are linked like any other. Rows that share an
-    id are linked too. A row without an id takes the component of its
+    id are linked only if their fingerprints are. A row without an id takes the component of its
     fingerprint, null if no other row has that one. Other columns are not read.
     """
     prints = stored(with_fingerprint(docs, shingle, id_col, text_col), "fingerprints")

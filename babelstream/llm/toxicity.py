@@ -164,7 +164,8 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
 
 def without_toxic(docs: DataFrame, model: Model, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``."""
-    return measure(docs, model, "score", text_col, docs.columns, "_score").where(F.col("_score") < threshold).drop("_score")
+    name = "_".join(["score", *docs.columns])  # longer than any column's name, so none has it
+    return measure(docs, model, "score", text_col, docs.columns, name).where(F.col(f"`{name}`") < threshold).drop(name)
 
 
 def labelled_model(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> Model:

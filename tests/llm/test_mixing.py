@@ -48,6 +48,15 @@ def test_mix_meets_targets(spark, monkeypatch):
     assert plan_mix(df.limit(0)).count() == 0
 
 
+def test_columns_named_like_those_of_the_plan(spark):
+    df = spark.createDataFrame([(i, "a", f"text {i}", -i, i, 0, "k") for i in range(9)], "doc_id long, source string, text string, id long, copy int, copies int, text_key string")
+    plan = plan_mix(df)
+    got = mix(df, plan)
+    assert got.columns == df.columns
+    assert got.count() == plan.groupBy().sum("copies").first()[0] > 0
+    assert set(map(tuple, got.collect())) <= set(map(tuple, df.collect()))
+
+
 def test_rows_without_an_id_are_taken_as_planned(spark):
     rows = [(i if i % 3 else None, "ab"[i % 2], f"text number {i} " + "word " * (i % 7)) for i in range(120)]
     df = spark.createDataFrame(rows, "doc_id long, source string, text string")

@@ -32,6 +32,8 @@ def test_small_rows(spark):
     )
     assert [r.score > 0.5 for r in score(odd, model).collect()] == [False, False, True, False]
     assert without_toxic(odd, model).count() == 3 and without_toxic(odd, model).columns == odd.columns
+    named = odd.withColumnsRenamed({"score": "_score"})
+    assert sorted(map(str, without_toxic(named, model).collect())) == sorted(str(r) for r in named.collect() if r.text != "You SNOTGOBLIN, go")
     empty = fit(docs.limit(0), docs.select("doc_id", docs.toxic.cast("int").alias("toxic")))
     assert all(r.score < 0.5 for r in score(odd, empty).collect())
     assert score(odd.limit(0), model).count() == 0
