@@ -30,6 +30,15 @@ def test_stream_classify_equals_batch(spark, sf001):
     assert _rows(streamed, WIN) == _rows(batch, WIN)
 
 
+def test_topics_stored_as_a_folder_of_files(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="folder-")
+    for name in ("topic_messages", "word_vectors"):
+        tb.read_table(spark, sf0001, name).repartition(3).write.parquet(f"{work}/{name}.parquet")
+    cols = ["topic", "kafka_partition", "kafka_offset", "status"]
+    landed = _rows(ingest.message_ingest(spark, work), cols)
+    assert landed and landed == _rows(ingest.message_ingest(spark, sf0001), cols)
+
+
 def _split_by_time(spark, folder, out, cut_second):
     """Write the dump as two Parquet files, before and from a cut second."""
     msgs = tb.messages(spark, folder)
