@@ -13,7 +13,7 @@ from babelstream.operators.quality import ingest_status
 from babelstream.plans import messages, runs
 from babelstream.sources import tables as tb
 from babelstream.sources.vectors import load_model
-from babelstream.streaming import classify, features, ingest
+from babelstream.streaming import classify, features, ingest, watermarks
 from babelstream.streaming.source import topic_stream
 
 
@@ -37,6 +37,7 @@ def test_topics_stored_as_a_folder_of_files(spark, sf0001):
     cols = ["topic", "kafka_partition", "kafka_offset", "status"]
     landed = _rows(ingest.message_ingest(spark, work), cols)
     assert landed and landed == _rows(ingest.message_ingest(spark, sf0001), cols)
+    assert watermarks.finalized_window_counts(spark, work).count() > 0
 
 
 def _split_by_time(spark, folder, out, cut_second):
