@@ -68,7 +68,7 @@ def train_examples(examples: DataFrame, weights_table: str, max_iter: int = 50)
     ticks = sorted(blocks.select("tick", "blocks").distinct().collect())  # one row per second
     for tick, n in ticks:
         now = blocks.where(F.col("tick") == tick)
-        commit = learn.train_blocks(now, [], learn.SGDParams(max_iter=max_iter), start, small=n == 1).toArrow()  # one row
+        commit = learn.train_blocks(now, [], learn.SGDParams(max_iter=max_iter), start, small=n <= learn.HELD_BLOCKS).toArrow()  # one row
         spark.createDataFrame(commit, learn.WEIGHTS_SCHEMA).coalesce(1).write.mode("append").parquet(weights_table)
         start = {(): commit["weights"][0].as_py()}
     if not ticks and committed is None:
@@ -327,7 +327,9 @@ def cross_validation(spark: SparkSession, folder: str, model_id: str = DEFAULT_M
     model.vectors.unpersist()
     examples = spark.read.parquet(f"{work}/examples")
 
-    commits = learn.train_runs(examples, [], order=["line_no"], part="fold", parts=folds)
+    # two branches read them, and the folds are trained once
+    learn.train_runs(examples, [], order=["line_no"], part="fold", parts=folds).write.parquet(f"{work}/weights")
+    commits = spark.read.parquet(f"{work}/weights")
     # one row per fold
     last = commits.groupBy(F.col("without").alias("fold")).agg(F.max_by("weights", "tick").alias("weights"), F.sum("rows").alias("trained"))
     scored = learn.predict(

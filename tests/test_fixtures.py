@@ -180,6 +180,23 @@ def test_training_without_each_part(spark, block_values):
     assert len(got) == 12
 
 
+@pytest.mark.parametrize("parts", [0, 3])
+def test_one_task_trains_on_seconds_of_several_blocks(spark, monkeypatch, parts):
+    ex = _random_examples(spark).where("run = 'a'")
+    blocks = learn.example_blocks(ex, [], ["id"], "fold" if parts else None, block_values=120)
+
+    def train():
+        return sorted(learn.train_blocks(blocks, [], FEW, parts=parts).collect())
+
+    together, spread = learn._together, []
+    monkeypatch.setattr(learn, "_together", lambda *args: spread.append(1) or together(*args))
+    whole = train()
+    assert not spread
+    # seconds that no task can hold give the same, with a job per iteration
+    monkeypatch.setattr(learn, "HELD_BLOCKS", 1)
+    assert train() == whole and spread
+
+
 def test_untrained_model_predicts_zero(spark):
     ex = spark.createDataFrame([(5, 1.0, [0.3, 0.1])], "tick long, label double, features array<double>")
     none = spark.createDataFrame([], "tick long, weights array<double>")
