@@ -106,40 +106,40 @@ def _arrays(examples: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
     return examples.values.field("features").flatten().to_numpy(zero_copy_only=False).reshape(len(y), -1), y
 
 
-def _advance(second: list[tuple[np.ndarray, np.ndarray]], w: np.ndarray | None, p: SGDParams) -> tuple[np.ndarray, int, int]:
-    """Weights, rows and iterations after one tick, whose blocks come as (features, labels)."""
-    w = np.zeros(second[0][0].shape[1]) if w is None else w
-    rows = sum(len(y) for _, y in second)
-    w, iterations = follow(lambda now: reduce(np.add, [gradient_of(x, y, now) for x, y in second]), rows, w, p)
+def _advance(second: list[tuple[int, np.ndarray, np.ndarray]], w: np.ndarray | None, without: int | None, p: SGDParams):
+    """Weights, rows and iterations after one tick, whose blocks come as (part, features, labels)."""
+    used = [(x, y) for part, x, y in second if part != without]
+    if not used:
+        return None
+    w = np.zeros(used[0][0].shape[1]) if w is None else w
+    rows = sum(len(y) for _, y in used)
+    w, iterations = follow(lambda now: reduce(np.add, [gradient_of(x, y, now) for x, y in used]), rows, w, p)
     return w, rows, iterations
 
 
 def _in_order(blocks: DataFrame, run_keys: list[str], schema: T.StructType, p: SGDParams, start: dict, parts: int) -> DataFrame:
-    """Train over ticks that fit in a task: one task per run, and per part left out, goes through them in order."""
-    if parts:
-        return reduce(DataFrame.union, [_in_one_task(blocks.where(~F.col("part").eqNullSafe(i)), run_keys, schema, p, start, i) for i in range(parts)])
-    return _in_one_task(blocks, run_keys, schema, p, start, None)
-
-
-def _in_one_task(blocks: DataFrame, run_keys: list[str], schema: T.StructType, p: SGDParams, start: dict, without: int | None) -> DataFrame:
+    """Train over ticks that fit in a task: one task per run goes through them in order."""
     keys, arrow = list(run_keys), to_arrow_schema(schema)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for i in range(batch.num_rows):
-                yield tuple(batch[k][i].as_py() for k in keys), batch["tick"][i].as_py(), batch["examples"][i]
+                yield tuple(batch[k][i].as_py() for k in keys), batch["tick"][i].as_py(), batch["part"][i].as_py(), batch["examples"][i]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, of_run in groupby(rows(batches), key=lambda r: r[0]):
-            w = start.get((*key, without))
+            states = {i: start.get((*key, i)) for i in (range(parts) if parts else [None])}
             for tick, of_tick in groupby(of_run, key=lambda r: r[1]):
-                w, n, iterations = _advance([_arrays(block) for _, _, block in of_tick], w, p)
-                out = (*key, *([without] if without is not None else []), tick, n, iterations, w.tolist())
-                yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(out, arrow, strict=True)], schema=arrow)
-
-    order = [*keys, "tick", "part", "block"]
-    ordered = (blocks.repartition(*keys) if keys else blocks.coalesce(1)).sortWithinPartitions(*order)
-    return ordered.select(*keys, "tick", "examples").mapInArrow(run, schema)
+                second, out = [(part, *_arrays(block)) for _, _, part, block in of_tick], []
+                for without, w in states.items():
+                    found = _advance(second, w, without, p)
+                    if found:
+                        states[without] = found[0]
+                        out.append((*key, *([without] if parts else []), tick, found[1], found[2], found[0].tolist()))
+                yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], f.type) for i, f in enumerate(arrow)], schema=arrow)
+
+    ordered = blocks.repartition(*keys).sortWithinPartitions(*keys, "tick", "part", "block") if keys else blocks.coalesce(1).sortWithinPartitions("tick", "part", "block")
+    return ordered.select(*keys, "tick", "part", "examples").mapInArrow(run, schema)
 
 
 def _together(blocks: DataFrame, w: np.ndarray | None, p: SGDParams) -> tuple[np.ndarray, int, int]:
