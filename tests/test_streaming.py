@@ -6,8 +6,10 @@ import os
 import tempfile
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from babelstream import config
 from babelstream.operators.featurize import message_examples
 from babelstream.operators.quality import ingest_status
 from babelstream.plans import messages, runs
@@ -40,6 +42,16 @@ def test_topics_stored_as_a_folder_of_files(spark, sf0001):
     assert watermarks.finalized_window_counts(spark, work).count() > 0
 
 
+def test_package_is_shipped_once_for_all_sessions(spark, monkeypatch):
+    config.ship_package(spark)
+    sent = []
+    monkeypatch.setattr(SparkContext, "addPyFile", lambda self, path: sent.append(path))
+    # every streaming query has a session of its own, and a cluster takes no second file of a name
+    for _ in range(2):
+        config.ship_package(spark.newSession())
+    assert sent == []
+
+
 def _split_by_time(spark, folder, out, cut_second):
     """Write the dump as two Parquet files, before and from a cut second."""
     msgs = tb.messages(spark, folder)
