@@ -32,7 +32,7 @@ _PLAIN = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _WRITTEN = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PLAIN)}
 
 # Entries that a Python worker keeps of words and of parts.
-HELD = 700_000
+HELD = 400_000
 
 # Pieces that one task packs.
 GROUP_PIECES = 100_000
@@ -85,7 +85,10 @@ class Encoder:
     def _word(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise ValueError("white space beside a space")
-        return self._cut(" " + word)
+        text = " " + word
+        if PARTS.fullmatch(text) and not (self.around and self.around.search(text)):
+            return self._part(text)  # held as a word, so not as a part too
+        return self._cut(text)
 
     def encode(self, text: str) -> bytes:
         first, *words = text.split(" ")

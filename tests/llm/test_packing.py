@@ -9,7 +9,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from babelstream.llm.packing import OpenBins, best_fit, cuts, pack, packed, pieces
+from babelstream.llm.packing import Encoder, OpenBins, best_fit, cuts, pack, packed, pieces
 
 TEXTS = ["", None, "a", "It's  the end. \n\n x<|endoftext|>y 12,5 　é 日本語", "word " * 5000, "  \n", "ab" * 4000, "Don't we'll 's", "a" * 1023]
 # white space of all kinds beside words, punctuation and the special token
@@ -29,6 +29,12 @@ def test_pieces_hold_the_tokenizer_ids(spark):
         assert all(r.length == 100 for r in own[1:]) and all(r.ids_crc32 == zlib.crc32(r.ids) for r in own)
 
 
+def test_words_are_held_once():
+    encoder = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder.encode("one two three, four")
+    assert "two" in encoder.words and " two" not in encoder.parts
+
+
 def test_cuts():
     assert [cuts(n, 4) for n in (1, 4, 5, 8, 9)] == [[0, 1], [0, 4], [0, 1, 5], [0, 4, 8], [0, 1, 5, 9]]
 
