@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from babelstream.plans import examples, messages, models, runs, sketches, tokens
-from tests.test_bruteforce import WS, _label, _model, _report, _windows
+from tests.test_bruteforce import WS, _label, _model, _phase_start, _report, _windows
 
 
 def _records(folder):
@@ -166,7 +166,7 @@ def test_scored_views_match_python(spark, sf001):
 def test_confusion_snapshot_matches_python(spark, sf001):
     ex = examples.stream_featurize(spark, sf001).where("topic = 'test'").toPandas()
     win = _windows([(int(t), lab, int(f[0] > 0)) for t, lab, f in zip(ex.tick, ex.label, ex.features)], 30)
-    stop, _, _, _ = _report(win)
+    stop, _, _, _ = _report(win, _phase_start(sf001, "test"))
     snap = stop - 1 if stop is not None else max(k for k, _, _ in win)
     cells = [win.get((snap, 0.0, 0), 0), win.get((snap, 1.0, 1), 0), win.get((snap, 0.0, 1), 0), win.get((snap, 1.0, 0), 0)]
     r = runs.confusion_snapshot(spark, sf001).first()
