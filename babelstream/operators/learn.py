@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from babelstream import config
+from babelstream.functions.arrays import margins
 
 WEIGHTS_SCHEMA = T.StructType(
     [
@@ -227,9 +228,10 @@ def read_committed(spark: SparkSession, weights_table: str) -> DataFrame | None:
         return None
 
 
-def margin_of(features: Column, weights: Column) -> Column:
-    """sum_i weights[i] * features[i] for two array columns."""
-    return F.aggregate(F.zip_with(features, weights, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
+def margin_of(spark: SparkSession, features: Column | str, weights: Column | str) -> Column:
+    """sum_i weights[i] * features[i] for two array columns of doubles."""
+    config.ship_package(spark)
+    return F.arrow_udf(margins, "double")(features, weights)
 
 
 def weights_as_of(spark: SparkSession, examples: DataFrame, commits: DataFrame, dim: int) -> DataFrame:
@@ -261,5 +263,4 @@ def weights_as_of(spark: SparkSession, examples: DataFrame, commits: DataFrame,
 
 def predict(df: DataFrame) -> DataFrame:
     """Add margin and prediction (1 if the margin is above 0, else 0)."""
-    m = margin_of(F.col("features"), F.col("weights"))
-    return df.withColumn("margin", m).withColumn("prediction", (F.col("margin") > 0).cast("int"))
+    return df.withColumn("margin", margin_of(df.sparkSession, "features", "weights")).withColumn("prediction", (F.col("margin") > 0).cast("int"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ def word_language_scores(spark: SparkSession, folder: str, model_id: str = DEFAU
     last = online_train(spark, folder, model_id).agg(F.max_by("weights", "tick").alias("weights")).first()
     weights = F.expr(_doubles(last["weights"] or [0.0] * model.dim))  # as many numbers as a vector has
     vector = F.transform("vector", lambda x: x.cast("double"))
-    return model.vectors.select("word", (learn.margin_of(vector, weights) / model.dim).alias("score"))
+    return model.vectors.select("word", (learn.margin_of(spark, vector, weights) / model.dim).alias("score"))
 
 
 def corpus_language_tags(spark: SparkSession, folder: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
@@ -89,12 +91,16 @@ def learning_curve(spark: SparkSession, folder: str, training_seconds: int = 30,
         steps.append((k, sum(c["rows"] for c in done), len(done)))
 
     # every example meets each state of the weights within its own row
-    states = [[0.0] * model.dim] + [c["weights"] for c in commits]
-    states = F.expr("array(" + ", ".join(map(_doubles, states)) + ")")
-    margins = F.transform(states, lambda w: learn.margin_of(F.col("features"), w))
+    states = np.array([[0.0] * model.dim] + [c["weights"] for c in commits])
+
+    @F.arrow_udf("array<double>")
+    def margins(features: pa.Array) -> pa.Array:
+        found = features.flatten().to_numpy(zero_copy_only=False).reshape(-1, states.shape[1]) @ states.T
+        return pa.ListArray.from_arrays(np.arange(len(features) + 1, dtype=np.int32) * len(states), found.ravel())
+
     results = (
         examples.where(F.col("tick") >= training_seconds)
-        .select("label", F.posexplode(margins).alias("state", "margin"))
+        .select("label", F.posexplode(margins("features")).alias("state", "margin"))
         .groupBy("state")
         .agg(
             F.count("*").alias("scored"),

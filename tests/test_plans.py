@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from babelstream.operators import learn
 from babelstream.plans import examples, messages, sketches, tokens
 
 
@@ -26,6 +27,18 @@ def test_featurisation_is_one_shuffle_and_a_broadcast_lookup(spark, sf001):
     assert len(data) == 1 and "kafka_offset" in data[0], data
 
 
+def test_lookups_copy_vectors_as_bytes(spark, sf001):
+    plan = _plan(examples.stream_featurize(spark, sf001))
+    joined = plan[plan.index("BroadcastHashJoin") :]
+    assert "BroadcastExchange" in joined and "pack(vector" in joined[joined.index("BroadcastExchange") :]
+
+
+def test_examples_are_scored_in_batches(spark):
+    df = spark.createDataFrame([([1.0, 2.0], [0.5, 1.0])], "features array<double>, weights array<double>")
+    plan = _plan(learn.predict(df))
+    assert "ArrowEvalPython" in plan and "lambdafunction" not in plan
+
+
 def test_quarantine_regroup_reuses_record_partitioning(spark, sf001):
     plan = _plan(messages.message_statuses(spark, sf001))
     data = _data_exchanges(plan)
