model_coverage: count distinct tokens and records without copying every token

Symptom: on large topics the query spilled to disk, as every task kept a row per model for each of its tokens and records.
Evidence: over 6.5 million messages (local[6], 5 GB) it had spilled 1,947 MB when it was stopped, unfinished, after some 440 s; the largest task held 1,208 MB. In the profiler at 0.07 GB, 49.9 million rows were made from 8.1 million tokens.
Fix: tokens are counted per distinct token and only these counts meet the models' words; covered records come from one row of flags per record, in the partition where the record already lies.
Effect: at 1 GB of input CPU 1443 -> 451 s, shuffle 1.38 -> 0.60 GB, spill 1.43 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 86 -> 12 s, peak JVM execution memory of a task 1309 -> 321 MB; at 6 GB of input CPU 6999 -> 1254 s, shuffle 8.59 -> 3.54 GB, spill 9.48 -> 0.00 GB, read 2.09 -> 2.10 GB, longest task 95 -> 11 s, peak JVM execution memory of a task 1931 -> 371 MB; with hot keys, at 1 GB of input CPU 1343 -> 365 s, shuffle 1.38 -> 0.60 GB, spill 1.43 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 79 -> 10 s, peak JVM execution memory of a task 1309 -> 321 MB.

@@ -71,57 +71,52 @@ def token_drop_counts(spark: SparkSession, folder: str, model_id: str = DEFAULT_
     )
 
 
+def _per_model(totals: DataFrame, models: list[str | None], counts: list[str], also: list[str]) -> DataFrame:
+    """One row per model from a single row of ``totals``, where ``<count>_<i>`` belongs to the i-th model."""
+    rows = [
+        F.struct(F.lit(m).cast("string").alias("model_id"), *(F.col(f"{c}_{i}").alias(c) for c in counts), *also)
+        for i, m in enumerate(models)
+    ]
+    return totals.select(F.explode(F.array(*rows)).alias("r")).select("r.*").where(F.col("model_id").isNotNull())
+
+
 def model_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """For every stored model: kept tokens it knows, distinct ones, records it covers.
 
-    One pass: every token row of a comma-bearing record carries the set of
-    models knowing it (a per-word table of model ids, broadcast under the size
-    limit, salted above it) and fans out to those models plus one group with a
-    null id that stands for "all tokens"; a single aggregation then yields the
-    per-model counts and the model-independent totals.
+    A word has a flag per model that tells whether the model holds it. Tokens
+    are counted per distinct token first, and only these counts meet the flags.
+    Covered records are found by one row of flags per record, which stays in the
+    partition of the record (unless the words exceed the broadcast limit).
     """
     wv = tb.word_vectors(spark, folder)
     recs = parse_lines(raw_records(tb.messages(spark, folder)), "strip")
     toks = explode_tokens_all(recs)
-    toks = toks.withColumn("kept", tx.keep_token(F.col("token")))
-    words = wv.select("model_id", F.col("word").alias("token")).dropDuplicates(["model_id", "token"])
-    per_word = words.groupBy("token").agg(F.collect_set("model_id").alias("models"))
-    stats = words.agg(F.count("*").alias("n"), F.sum(F.length("token")).alias("chars")).first()
-    words_bytes = int(stats["n"] or 0) * 80 + int(stats["chars"] or 0)
-    tagged = join_small(toks, per_word, words_bytes, "token", salt_cols=[*RECORD_KEY, "pos"], how="left")
-    no_model = F.array(F.lit(None).cast("string"))
-    targets = F.when(F.col("kept"), F.concat(F.coalesce("models", F.array().cast("array<string>")), no_model))
-    fanned = tagged.select(
-        *RECORD_KEY, "token", "kept", F.explode(F.coalesce(targets, no_model)).alias("model_id")
-    )
-    record = F.struct(*RECORD_KEY)
-    agg = fanned.groupBy("model_id").agg(
-        F.count(F.when(F.col("kept"), 1)).alias("known"),
-        F.count_distinct(F.when(F.col("kept"), F.col("token"))).alias("distinct_known"),
-        F.count_distinct(F.when(F.col("kept"), record)).alias("covered"),
-        F.count_distinct(record).alias("records"),
-    )
-    # one row per stored model plus the "all tokens" row, so a window over them is tiny
-    rows = wv.select("model_id").distinct().join(agg, "model_id", "full")
-    everything = Window.partitionBy()
-    is_all = F.col("model_id").isNull()
-
-    def total(col: str):
-        return F.coalesce(F.max(F.when(is_all, F.col(col))).over(everything), F.lit(0)).cast("long")
+    kept = tx.keep_token(F.col("token"))
+    models = sorted(r["model_id"] for r in wv.select("model_id").where("model_id IS NOT NULL").distinct().collect())  # one row per stored model
+    models = models or [None]  # a plan needs one column at least
+    has = {f"has_{i}": F.col("model_id") == F.lit(m).cast("string") for i, m in enumerate(models)}
+    per_word = wv.groupBy(F.col("word").alias("token")).agg(*(F.bool_or(is_model).alias(c) for c, is_model in has.items()))
+    stats = per_word.agg(F.count("*").alias("n"), F.sum(F.length("token")).alias("chars")).first()
+    words_bytes = int(stats["n"] or 0) * (64 + 8 * len(models)) + int(stats["chars"] or 0)
 
     zero = F.lit(0).cast("long")
-    out = rows.select(
-        "model_id",
-        total("known").alias("tokens"),
-        F.coalesce("known", zero).cast("long").alias("known"),
-        total("distinct_known").alias("distinct_tokens"),
-        F.coalesce("distinct_known", zero).cast("long").alias("distinct_known"),
-        total("records").alias("records"),
-        F.coalesce("covered", zero).cast("long").alias("covered"),
+    counts = toks.where(kept).groupBy("token").agg(F.count("*").alias("n"))
+    of_tokens = counts.join(per_word, "token", "left").agg(
+        F.coalesce(F.sum("n"), zero).alias("tokens"),
+        F.count("*").alias("distinct_tokens"),
+        *(F.coalesce(F.sum(F.when(F.col(c), F.col("n"))), zero).alias(c.replace("has", "known")) for c in has),
+        *(F.count_if(c).alias(c.replace("has", "distinct_known")) for c in has),
+    )
+    tagged = toks.withColumn("token", F.when(kept, F.col("token")))
+    tagged = join_small(tagged, per_word, words_bytes, "token", salt_cols=[*RECORD_KEY, "pos"], how="left")
+    of_records = tagged.groupBy(*RECORD_KEY).agg(*(F.bool_or(c).alias(c) for c in has)).agg(
+        F.count("*").alias("records"), *(F.count_if(c).alias(c.replace("has", "covered")) for c in has)
     )
-    out = out.where(~is_all)
-    return out.withColumn(
-        "coverage", F.try_divide(F.col("known").cast("double"), F.col("tokens").cast("double"))
+    known = _per_model(of_tokens, models, ["known", "distinct_known"], ["tokens", "distinct_tokens"])
+    covered = _per_model(of_records, models, ["covered"], ["records"])
+    return known.join(covered, "model_id").select(
+        "model_id", "tokens", "known", "distinct_tokens", "distinct_known", "records", "covered",
+        F.try_divide(F.col("known").cast("double"), F.col("tokens").cast("double")).alias("coverage"),
     )
 
 

@@ -13,9 +13,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from babelstream.config import BROADCAST_LIMIT_CONF
 from babelstream.functions import text as tx
 from babelstream.operators import learn, windows
 from babelstream.operators.featurize import featurize, message_examples
+from babelstream.plans import tokens
+from babelstream.sources.tables import MESSAGE_SCHEMA
 from babelstream.sources.vectors import VectorModel, load_model
 
 VECTORS = [
@@ -262,3 +265,28 @@ def test_positions_of_sparse_keys(spark, monkeypatch):
     df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k long, want long").repartition(5)
     got = ordering.with_positions(df, "k").collect()
     assert sorted((r.position, r.want) for r in got) == [(i, i) for i in range(200)]
+
+
+@pytest.mark.parametrize("limit", ["0", "1000000"])
+def test_model_coverage_of_odd_rows(spark, tmp_path, limit):
+    # made up: a record that comes twice, one without a comma, one without a payload, and one without a topic
+    lines = [("a", 1, b"a b a #c,0"), ("a", 1, b"a b a #c,0"), ("a", 2, b"no comma"), ("a", 3, None), (None, 3, b"b  x,1"), ("a", 4, b"\xff @y,?"), ("a", 5, b",1")]
+    messages = spark.createDataFrame(
+        [(None, payload, topic, 0, offset, None, 0) for topic, offset, payload in lines], MESSAGE_SCHEMA
+    )
+    messages.write.parquet(f"{tmp_path}/topic_messages.parquet")
+    words = [("m", "a"), ("m", "a"), ("m", "#c"), ("n", "b"), ("n", ""), ("o", "z"), ("o", None), (None, "a")]
+    vectors = spark.createDataFrame([(m, w, [1.0]) for m, w in words], "model_id string, word string, vector array<float>")
+    vectors.write.parquet(f"{tmp_path}/word_vectors.parquet")
+    spark.conf.set(BROADCAST_LIMIT_CONF, limit)
+    try:
+        found = sorted(tuple(r) for r in tokens.model_coverage(spark, str(tmp_path)).collect())
+    finally:
+        spark.conf.unset(BROADCAST_LIMIT_CONF)
+    assert found == [("m", 7, 2, 4, 1, 4, 1, 2 / 7), ("n", 7, 4, 4, 2, 4, 3, 4 / 7), ("o", 7, 0, 4, 0, 4, 0, 0.0)]
+
+
+def test_model_coverage_without_models(spark, tmp_path):
+    spark.createDataFrame([(None, b"a,0", "test", 0, 1, None, 0)], MESSAGE_SCHEMA).write.parquet(f"{tmp_path}/topic_messages.parquet")
+    spark.createDataFrame([], "model_id string, word string, vector array<float>").write.parquet(f"{tmp_path}/word_vectors.parquet")
+    assert tokens.model_coverage(spark, str(tmp_path)).collect() == []

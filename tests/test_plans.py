@@ -39,6 +39,13 @@ def test_examples_are_scored_in_batches(spark):
     assert "ArrowEvalPython" in plan and "lambdafunction" not in plan
 
 
+def test_model_coverage_counts_without_copies_of_tokens(spark, sf001):
+    plan = _plan(tokens.model_coverage(spark, sf001))
+    assert "Expand" not in plan
+    # besides records and words, only counts of tokens are shuffled
+    assert not [e for e in _data_exchanges(plan) if "struct" in e or "model_id" in e]
+
+
 def test_quarantine_regroup_reuses_record_partitioning(spark, sf001):
     plan = _plan(messages.message_statuses(spark, sf001))
     data = _data_exchanges(plan)
