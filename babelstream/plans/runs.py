confusion_snapshot: featurise the test messages once instead of six times

Symptom: the query took many more CPU seconds than featurising its messages does, and a lot of driver memory.
Evidence: the evaluation reads the window counts in several places, and each read repeated the decoding, word lookup and pooling: 6 MapInArrow and 12 SortAggregate nodes in one run of the plan.
Fix: the window counts, a few rows per second of traffic, are stored as a table that the evaluation reads.
Effect: at 1 GB of input CPU 1294 -> 420 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.31 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 145 -> 145 MB; at 6 GB of input CPU 5405 -> 1233 s, shuffle 1.76 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.73 GB, longest task 36 -> 39 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1126 -> 398 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.31 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 145 -> 145 MB.

@@ -254,7 +254,10 @@ def confusion_snapshot(spark: SparkSession, folder: str, test_seconds: int = 30,
                        model_id: str = DEFAULT_MODEL) -> DataFrame:
     """The confusion matrix of the single window just before the stop."""
     _check_positive(test_seconds=test_seconds)
-    win = stand_in_windows(spark, folder, test_seconds, model_id).withColumn("test_seconds", F.lit(test_seconds))
+    # the evaluation reads the windows several times; without a table, each would featurise the messages again
+    table = f"{config.work_dir(spark, 'snapshot')}/windows"
+    stand_in_windows(spark, folder, test_seconds, model_id).write.parquet(table)
+    win = spark.read.parquet(table).withColumn("test_seconds", F.lit(test_seconds))
     runs = spark.createDataFrame([(test_seconds,)], "test_seconds int")
     start = windows.phase_start(tb.messages(spark, folder), "test")
     report = windows.evaluate_runs(runs, win, ["test_seconds"], mode="snapshot", since=start)

@@ -17,7 +17,7 @@ from babelstream.config import BROADCAST_LIMIT_CONF
 from babelstream.functions import text as tx
 from babelstream.operators import learn, windows
 from babelstream.operators.featurize import featurize, message_examples
-from babelstream.plans import tokens
+from babelstream.plans import runs, tokens
 from babelstream.sources.tables import MESSAGE_SCHEMA
 from babelstream.sources.vectors import VectorModel, load_model
 
@@ -290,3 +290,21 @@ def test_model_coverage_without_models(spark, tmp_path):
     spark.createDataFrame([(None, b"a,0", "test", 0, 1, None, 0)], MESSAGE_SCHEMA).write.parquet(f"{tmp_path}/topic_messages.parquet")
     spark.createDataFrame([], "model_id string, word string, vector array<float>").write.parquet(f"{tmp_path}/word_vectors.parquet")
     assert tokens.model_coverage(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize(
+    "lines, expected",
+    [
+        # made up: a record that comes twice, one without a label, one without a payload and one without known words
+        (
+            [(1, 0, b"hello,1"), (1, 0, b"hello,1"), (2, 0, b"hello,?"), (3, 0, None), (4, 1, b"nothing,1"), (5, 1, b"ciao,0"), (6, 1, b"ciao,1")],
+            (30, 1, 0, 0, 1, 0, 0, 1, 1, 1.0),
+        ),
+        ([(1, 0, b"nothing,1")], (30, None, None, 0, 0, 0, 0, 0, 0, None)),
+    ],
+)
+def test_snapshot_of_odd_rows(spark, tmp_path, lines, expected):
+    rows = [(None, payload, "test", 0, offset, dt.datetime.fromtimestamp(tick, dt.timezone.utc), 0) for offset, tick, payload in lines]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{tmp_path}/topic_messages.parquet")
+    spark.createDataFrame(VECTORS, "model_id string, word string, vector array<float>").write.parquet(f"{tmp_path}/word_vectors.parquet")
+    assert [tuple(r) for r in runs.confusion_snapshot(spark, str(tmp_path), model_id="m").collect()] == [expected]

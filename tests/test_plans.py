@@ -7,7 +7,7 @@ import re
 import pytest
 
 from babelstream.operators import learn
-from babelstream.plans import examples, messages, sketches, tokens
+from babelstream.plans import examples, messages, runs, sketches, tokens
 
 
 def _plan(df) -> str:
@@ -46,6 +46,11 @@ def test_model_coverage_counts_without_copies_of_tokens(spark, sf001):
     assert not [e for e in _data_exchanges(plan) if "struct" in e or "model_id" in e]
 
 
+def test_snapshot_reads_stored_windows(spark, sf001):
+    plan = _plan(runs.confusion_snapshot(spark, sf001))
+    assert "MapInArrow" not in plan and "topic_messages.parquet" not in plan
+
+
 def test_quarantine_regroup_reuses_record_partitioning(spark, sf001):
     plan = _plan(messages.message_statuses(spark, sf001))
     data = _data_exchanges(plan)
